@@ -24,6 +24,7 @@ from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import new_work_path
 from starmart.sources.store import WarehouseStore
 from starmart.sources.tables import SourceTables
+from starmart.streaming import jobs as streaming
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -285,3 +286,40 @@ client_courier_share = _report(reports.client_courier_share)
 services_by_status = _report(reports.services_by_status)
 approx_duration_percentiles = _report(reports.approx_duration_percentiles)
 approx_distinct_couriers_per_client = _report(reports.approx_distinct_couriers_per_client)
+
+
+# -- streaming ------------------------------------------------------------------------------------
+
+def _table_glob(source_dir: str, table: str) -> str:
+    """A glob naming exactly one table file, as file streams need a folder or a pattern."""
+    return f"{source_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
+def stream_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the status history and maintain the current status of every service."""
+    base = new_work_path(spark, "stream-current-status")
+    streaming.run_current_status(spark, _table_glob(source_dir, "estado_servicio"), _src(spark, source_dir).estado,
+                         f"{base}/out", f"{base}/checkpoint")
+    return streaming.current_status_table(spark, f"{base}/out")
+
+
+def stream_incident_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream incidents and maintain counts per UTC hour and incident type."""
+    base = new_work_path(spark, "stream-incident-counts")
+    streaming.run_incident_counts(spark, _table_glob(source_dir, "novedad"), f"{base}/out", f"{base}/checkpoint")
+    return streaming.incident_counts_table(spark, f"{base}/out")
+
+
+def stream_service_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream services into a validated table, quarantining rows without a usable request time."""
+    base = new_work_path(spark, "stream-service-ingest")
+    streaming.run_service_ingest(spark, _table_glob(source_dir, "servicio"), f"{base}/accepted", f"{base}/quarantine",
+                         f"{base}/checkpoint")
+    return streaming.accepted_services_table(spark, f"{base}/accepted")
+
+
+def stream_incident_burst_cap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream incidents and keep the seven lowest ids per service and UTC day."""
+    base = new_work_path(spark, "stream-burst-cap")
+    streaming.run_burst_cap(spark, _table_glob(source_dir, "novedad"), f"{base}/out", f"{base}/checkpoint")
+    return streaming.burst_cap_table(spark, f"{base}/out")

@@ -31,10 +31,10 @@ def number_rows(df: DataFrame, order_cols: str | list[str], key_col: str, start:
     partition reaches the driver.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(n, 1), *cols).sortWithinPartitions(*cols)
+    checkpoint_dir(df.sparkSession)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data.
+    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols))
+    ranged = ranged.sortWithinPartitions(*cols)
     fixed = ranged.checkpoint(eager=True)
     counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
     offsets, acc = [], 0

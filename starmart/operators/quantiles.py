@@ -18,10 +18,8 @@ from starmart.session import checkpoint_dir
 
 def value_ranks(counts: DataFrame, group_col: str, value_col: str, weight_col: str = "cnt") -> DataFrame:
     """Add ``rank_lo``: number of rows of the same group with a smaller value (0-based start rank)."""
-    spark = counts.sparkSession
-    checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fixed = (counts.repartitionByRange(max(n, 1), group_col, value_col)
+    checkpoint_dir(counts.sparkSession)
+    fixed = (counts.repartitionByRange(group_col, value_col)
              .sortWithinPartitions(group_col, value_col)
              .withColumn("_p", F.spark_partition_id())
              .checkpoint(eager=True))
