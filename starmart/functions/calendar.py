@@ -98,25 +98,37 @@ def calendar_labels(d: Column) -> dict[str, Column]:
     }
 
 
+def with_easter_sunday(years: DataFrame, year_col: str = "y", out_col: str = "easter") -> DataFrame:
+    """Add the Gregorian Easter Sunday of each year (Meeus/Jones/Butcher integer algorithm).
+
+    Intermediate terms are separate columns, so the plan evaluates each once.
+    """
+    steps = [
+        ("_a", f"{year_col} % 19"), ("_b", f"{year_col} div 100"), ("_c", f"{year_col} % 100"),
+        ("_d", "_b div 4"), ("_e", "_b % 4"), ("_f", "(_b + 8) div 25"), ("_g", "(_b - _f + 1) div 3"),
+        ("_h", "(19 * _a + _b - _d - _g + 15) % 30"), ("_i", "_c div 4"), ("_k", "_c % 4"),
+        ("_l", "(32 + 2 * _e + 2 * _i - _h - _k) % 7"), ("_m", "(_a + 11 * _h + 22 * _l) div 451"),
+        ("_n", "_h + _l - 7 * _m + 114"),
+    ]
+    out = years
+    for name, expr in steps:
+        out = out.withColumn(name, F.expr(expr))
+    out = out.withColumn(out_col, F.make_date(F.col(year_col), F.expr("_n div 31").cast("int"),
+                                              F.expr("_n % 31 + 1").cast("int")))
+    return out.drop(*[n for n, _ in steps])
+
+
 def easter_sunday(year: Column) -> Column:
-    """Gregorian Easter Sunday of a year (Meeus/Jones/Butcher integer algorithm)."""
-    y = year.cast("int")
-    a = y % 19
-    b = F.floor(y / 100).cast("int")
-    c = y % 100
-    d = F.floor(b / 4).cast("int")
-    e = b % 4
-    f = F.floor((b + 8) / 25).cast("int")
-    g = F.floor((b - f + 1) / 3).cast("int")
+    """Easter Sunday of a year column (see :func:`with_easter_sunday` for table use)."""
+    y = year.cast("long")
+    a, b, c = y % 19, F.floor(y / 100), y % 100
+    d, e = F.floor(b / 4), b % 4
+    g = F.floor((b - F.floor((b + 8) / 25) + 1) / 3)
     h = (a * 19 + b - d - g + 15) % 30
-    i = F.floor(c / 4).cast("int")
-    k = c % 4
-    ll = (i * 2 + e * 2 + 32 - h - k) % 7
-    m = F.floor((a + h * 11 + ll * 22) / 451).cast("int")
+    ll = (F.floor(c / 4) * 2 + e * 2 + 32 - h - c % 4) % 7
+    m = F.floor((a + h * 11 + ll * 22) / 451)
     n = h + ll - m * 7 + 114
-    month = F.floor(n / 31).cast("int")
-    day = n % 31 + 1
-    return F.make_date(y, month, day)
+    return F.make_date(y.cast("int"), F.floor(n / 31).cast("int"), (n % 31 + 1).cast("int"))
 
 
 def _monday_on_or_after(d: Column) -> Column:
@@ -129,14 +141,14 @@ def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> Da
     When two holidays fall on one date their names are joined by ``'; '`` in
     alphabetical order, so the result has one row per date.
     """
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
+    years = with_easter_sunday(spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y")))
     entries = []
     for month, day, name in FIXED_HOLIDAYS:
         entries.append(F.struct(F.make_date("y", F.lit(month), F.lit(day)).alias("d"), F.lit(name).alias("name")))
     for month, day, name in MONDAY_HOLIDAYS:
         base = F.make_date("y", F.lit(month), F.lit(day))
         entries.append(F.struct(_monday_on_or_after(base).alias("d"), F.lit(name).alias("name")))
-    easter = easter_sunday(F.col("y"))
+    easter = F.col("easter")
     for offset, name in EASTER_HOLIDAYS:
         entries.append(F.struct(F.date_add(easter, offset).alias("d"), F.lit(name).alias("name")))
     exploded = years.select(F.explode(F.array(*entries)).alias("h")).select("h.d", "h.name")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_text_columns
 from starmart.operators import enrich, incidents, lifecycle
-from starmart.plans import audit, operations, refresh, reports
+from starmart.plans import audit, forecast, operations, refresh, reports
 from starmart.plans import dimensions as D
 from starmart.plans import facts as H
 from starmart.plans.warehouse import DEFAULT_LOAD_DATE, warehouse_from_sources
@@ -323,3 +323,15 @@ def stream_incident_burst_cap(spark: SparkSession, source_dir: str) -> DataFrame
     base = new_work_path(spark, "stream-burst-cap")
     streaming.run_burst_cap(spark, _table_glob(source_dir, "novedad"), f"{base}/out", f"{base}/checkpoint")
     return streaming.burst_cap_table(spark, f"{base}/out")
+
+
+# -- prediction and forecasting ------------------------------------------------------------------
+
+def delivery_time_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted total time of recent services from a model trained on earlier ones."""
+    return forecast.delivery_time_prediction(_wh(spark, source_dir))
+
+
+def demand_forecast_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily service demand per client for the four weeks after the last request date."""
+    return forecast.demand_forecast_daily(_wh(spark, source_dir))

@@ -75,23 +75,56 @@ def validate_sources(src: SourceTables) -> DataFrame:
     return _union(checks)
 
 
+def _as_long(df: DataFrame, column: str) -> F.Column:
+    """A key column as a long (calendar dates as day numbers), so all keys share one column."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+        return F.unix_date(F.to_date(F.col(column))).cast("long")
+    return F.col(column).cast("long")
+
+
 def key_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary and foreign key violations of the warehouse; zero everywhere for a correct build."""
-    checks = []
+    """Primary and foreign key violations of the warehouse; zero everywhere for a correct build.
+
+    Two aggregations cover every check: one over all key values of all
+    tables (duplicates), one over all foreign-key values of both facts
+    (NULLs and orphans). Both aggregate partially before the shuffle, so the
+    unknown member's key, shared by many facts, is reduced map-side.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    key_cols = []
     for table in WAREHOUSE_TABLES:
-        df = tables[table]
-        key = surrogate_key_of(table)
-        checks.append(_check_row(duplicate_rows(df, key), table, key, "duplicate"))
+        key_cols.append((table, surrogate_key_of(table)))
         if table in DIMENSION_NATURAL_KEYS:
-            nat = DIMENSION_NATURAL_KEYS[table]
-            checks.append(_check_row(duplicate_rows(df, nat), table, nat, "duplicate"))
-    for fact, fks in FACT_FOREIGN_KEYS.items():
-        df = tables[fact]
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in fks])
-        for column, dim in fks.items():
-            checks.append(_check_row(nulls.select(F.col(column).alias("v")), fact, column, "null"))
-            checks.append(_check_row(orphan_rows(df, column, tables[dim], surrogate_key_of(dim)), fact, column, "orphan"))
-    return _union(checks)
+            key_cols.append((table, DIMENSION_NATURAL_KEYS[table]))
+    values = _union([tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                      _as_long(tables[t], c).alias("v")) for t, c in key_cols])
+    dups = (values.where(F.col("v").isNotNull()).groupBy("table_name", "column_name", "v")
+            .agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+            .groupBy("table_name", "column_name").agg(F.sum("c").alias("violations")))
+    names = spark.createDataFrame(key_cols, "table_name string, column_name string")
+    dup_checks = (names.join(dups, ["table_name", "column_name"], "left")
+                  .select("table_name", "column_name", F.lit("duplicate").alias("check_name"),
+                          F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+
+    fk_cols = [(fact, col, dim) for fact, fks in FACT_FOREIGN_KEYS.items() for col, dim in fks.items()]
+    fk_values = _union([
+        tables[fact].groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+        .select(F.lit(fact).alias("table_name"), F.lit(col).alias("column_name"), F.lit(dim).alias("dim"), "v", "c")
+        for fact, col, dim in fk_cols])
+    dim_keys = _union([tables[d].select(F.lit(d).alias("dim"), F.col(surrogate_key_of(d)).cast("long").alias("v"))
+                       for d in sorted({d for _, _, d in fk_cols})])
+    matched = fk_values.join(dim_keys.withColumn("_hit", F.lit(True)), ["dim", "v"], "left")
+    per_col = matched.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("c")).otherwise(0)).alias("null"),
+        F.sum(F.when(F.col("v").isNotNull() & F.col("_hit").isNull(), F.col("c")).otherwise(0)).alias("orphan"))
+    fk_names = spark.createDataFrame([(f, c) for f, c, _ in fk_cols], "table_name string, column_name string")
+    per_col = fk_names.join(per_col, ["table_name", "column_name"], "left")
+    fk_checks = per_col.select("table_name", "column_name", F.explode(F.array(
+        F.struct(F.lit("null").alias("check_name"), F.coalesce("null", F.lit(0)).cast("long").alias("violations")),
+        F.struct(F.lit("orphan").alias("check_name"), F.coalesce("orphan", F.lit(0)).cast("long").alias("violations")),
+    )).alias("e")).select("table_name", "column_name", "e.check_name", "e.violations")
+    return dup_checks.unionByName(fk_checks)
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -52,7 +52,8 @@ def build_dim_fecha(spark: SparkSession, load_date: dt.date, start: dt.date = ca
                "weekend": cal.weekday_monday0(d) > 4,
                "saved": F.lit(load_date),
            }))
-    return conform(out, "dim_fecha")
+    # one row per calendar day: a single file is enough
+    return conform(out, "dim_fecha").coalesce(1)
 
 
 def build_dim_tiempo(spark: SparkSession, load_date: dt.date, six_hour_bands: bool = False) -> DataFrame:
@@ -62,7 +63,7 @@ def build_dim_tiempo(spark: SparkSession, load_date: dt.date, six_hour_bands: bo
     out = spark.range(24).select(
         (hora + 1).cast("long").alias("key_dim_tiempo"), hora.alias("hora"), band.alias("franja_horaria"),
         cal.day_period(hora).alias("periodo_dia"), F.lit(load_date).alias("saved"))
-    return conform(out, "dim_tiempo")
+    return conform(out, "dim_tiempo").coalesce(1)
 
 
 def build_dim_estado(estado: DataFrame, load_date: dt.date) -> DataFrame:
