@@ -37,10 +37,14 @@ def duplicate_rows(df: DataFrame, column: str) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-NULL child values with no matching parent row, counted per row."""
+    """Non-NULL child values with no matching parent row, counted per row.
+
+    Child values are counted per distinct value first, so a hot value (one
+    courier on a third of the services) is reduced before the anti join.
+    """
     keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
-    return (child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_pk"), "left_anti").agg(F.count(F.lit(1)).alias("v")))
+    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    return values.join(keys, F.col("_v") == F.col("_pk"), "left_anti").agg(F.sum("_c").alias("v"))
 
 
 # References checked in the sources: (table, column, parent table, parent key).

@@ -21,6 +21,7 @@ from starmart.plans import facts as H
 from starmart.plans.audit import key_integrity
 from starmart.schemas import DIMENSION_NATURAL_KEYS, DIMENSIONS, FACTS, WAREHOUSE_TABLES, surrogate_key_of
 from starmart.sources.store import WarehouseStore, new_run_id
+from starmart.session import checkpoint_dir
 from starmart.sources.tables import SourceTables
 
 
@@ -242,10 +243,12 @@ def merge_hecho_servicios(stored: DataFrame, rebuilt_rows: DataFrame, load_date:
     stays as stored when nothing else changed, else it becomes ``load_date``.
     """
     key = "key_hecho_servicios"
+    checkpoint_dir(stored.sparkSession)
     compare = [c for c in stored.columns if c not in (key, "id_servicio", "saved")]
     old = stored.select(F.col("id_servicio").alias("_id"), F.col(key).alias("_key"), F.col("saved").alias("_saved"),
                         *[F.col(c).alias(f"_o_{c}") for c in compare])
-    joined = rebuilt_rows.drop(key).join(old, F.col("id_servicio") == F.col("_id"), "left")
+    # the rebuild feeds two branches below; fix it once instead of computing it twice
+    joined = rebuilt_rows.drop(key).join(old, F.col("id_servicio") == F.col("_id"), "left").checkpoint(eager=True)
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in compare])
     joined = joined.withColumn("saved", F.when(F.col("_key").isNotNull() & same, F.col("_saved")).otherwise(F.lit(load_date)))
     existing = joined.where(F.col("_key").isNotNull()).withColumn(key, F.col("_key"))
@@ -263,6 +266,8 @@ def merge_hecho_novedades(stored: DataFrame, rebuilt_rows: DataFrame, load_date:
     added rows get keys above the stored maximum by ascending id.
     """
     key = "key_hecho_novedades"
+    checkpoint_dir(stored.sparkSession)
+    rebuilt_rows = rebuilt_rows.checkpoint(eager=True)  # read by two branches below
     ids = rebuilt_rows.select(F.col("id_novedad").alias("_id"))
     kept = stored.join(ids, F.col("id_novedad") == F.col("_id"), "left_semi")
     added_rows = rebuilt_rows.drop(key).join(stored.select(F.col("id_novedad").alias("_sid")),

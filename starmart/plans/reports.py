@@ -349,7 +349,8 @@ def client_courier_share(t: Tables) -> DataFrame:
 
 def approx_distinct_couriers_per_client(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct couriers per client and month (HyperLogLog++, mergeable partial sketches)."""
-    hs = t["hecho_servicios"]
+    # distinct (site, day, courier) keys first: far fewer rows than services, and hot keys collapse map-side
+    hs = t["hecho_servicios"].select("key_dim_ubicacion", "key_dim_fecha", "key_dim_mensajero").distinct()
     out = (hs.join(_dim(t, "dim_ubicacion", ["key_dim_ubicacion", "id_cliente"]), "key_dim_ubicacion")
            .join(_month_of(t), "key_dim_fecha")
            .groupBy("id_cliente", "year", "month")
