@@ -10,6 +10,7 @@ when their measured size is small and splits skewed partitions otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import clock_hour, clock_timestamp
 from starmart.operators.enrich import package_counts
 from starmart.operators.incidents import rank_within_service_day
-from starmart.operators.keys import UNKNOWN_ID, attach_key, member_key, number_rows, unknown_key
+from starmart.operators.keys import UNKNOWN_ID, attach_key, number_rows
 from starmart.operators.lifecycle import INCIDENT, history_rows, lifecycle_durations, service_status_summary
 from starmart.plans.dimensions import conform
 from starmart.sources.tables import SourceTables
@@ -32,12 +33,18 @@ def _hour_lookup(dim_tiempo: DataFrame) -> DataFrame:
 
 
 def _unknown_keys(dims: dict[str, DataFrame]) -> dict[str, int | None]:
-    return {
-        "dim_ubicacion": unknown_key(dims["dim_ubicacion"], "id_sede", "key_dim_ubicacion"),
-        "dim_mensajero": unknown_key(dims["dim_mensajero"], "id_mensajero", "key_dim_mensajero"),
-        "dim_estado": unknown_key(dims["dim_estado"], "id_estado", "key_dim_estado"),
-        "dim_tipo_novedad": unknown_key(dims["dim_tipo_novedad"], "id_tipo_novedad", "key_dim_tipo_novedad"),
-    }
+    """Keys of the unknown members (natural id -1) and of status 3, read in one small job."""
+    wanted = [("dim_ubicacion", "id_sede", UNKNOWN_ID), ("dim_mensajero", "id_mensajero", UNKNOWN_ID),
+              ("dim_estado", "id_estado", UNKNOWN_ID), ("dim_tipo_novedad", "id_tipo_novedad", UNKNOWN_ID),
+              ("dim_estado", "id_estado", INCIDENT)]
+    parts = [dims[d].where(F.col(nat) == member).agg(F.min(f"key_{d}").alias("k"))
+             .select(F.lit(f"{d}:{member}").alias("name"), "k") for d, nat, member in wanted]
+    found = dict(reduce(lambda a, b: a.unionByName(b), parts).collect())
+    keys = {d: found.get(f"{d}:{UNKNOWN_ID}") for d, _, m in wanted if m == UNKNOWN_ID}
+    keys["incident_status"] = found.get(f"dim_estado:{INCIDENT}")
+    if keys["incident_status"] is None:
+        keys["incident_status"] = keys["dim_estado"]
+    return keys
 
 
 def hecho_servicios_rows(src: SourceTables, dims: dict[str, DataFrame], load_date: dt.date) -> DataFrame:
@@ -91,7 +98,7 @@ def hecho_novedades_rows(src: SourceTables, dims: dict[str, DataFrame], load_dat
     key lookup; rows outside the calendar are dropped after it.
     """
     unknown = _unknown_keys(dims)
-    status_key = member_key(dims["dim_estado"], "id_estado", "key_dim_estado", INCIDENT, unknown["dim_estado"])
+    status_key = unknown["incident_status"]
     kept = (rank_within_service_day(src.novedad)
             .join(_date_lookup(dims["dim_fecha"]), F.col("fecha_utc") == F.col("_fd"), "inner")
             .join(_hour_lookup(dims["dim_tiempo"]), F.col("hora_utc") == F.col("_hh"), "inner"))

@@ -55,7 +55,13 @@ def build_fact(name: str, src: SourceTables, dims: dict[str, DataFrame], load_da
 
 
 def row_counts(tables: dict[str, DataFrame], names: list[str] | None = None) -> list[tuple[str, int]]:
-    return [(t, tables[t].count()) for t in (names or list(tables))]
+    """Row counts of several tables, computed in one job."""
+    names = names or list(tables)
+    if not names:
+        return []
+    parts = [tables[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n") for t in names]
+    found = dict(reduce(lambda a, b: a.unionByName(b), parts).collect())
+    return [(t, found[t]) for t in names]
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
