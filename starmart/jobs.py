@@ -142,6 +142,11 @@ def open_services_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.open_services_aging(_src(spark, source_dir))
 
 
+def reassigned_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services assigned to a courier more than once, with the first and last assignment times."""
+    return operations.reassigned_services(_src(spark, source_dir))
+
+
 def cleansing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.cleansing_report(_src(spark, source_dir))
 
