@@ -9,8 +9,9 @@ matters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Valid clock text: hours 00-23, minutes and seconds 00-59, optional 1-6 digit fraction, nothing else.
 CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
@@ -37,6 +38,23 @@ def clock_timestamp(fecha: Column | str, hora: Column | str) -> Column:
     return F.when(f.isNotNull() & is_valid_clock(h), text.cast("timestamp_ntz"))
 
 
+def date_plus_interval(fecha: Column | str, elapsed: Column | str) -> Column:
+    """Midnight of a date plus a day-time interval (a duration since midnight, may pass 24 hours)."""
+    f, e = _col(fecha), _col(elapsed)
+    return F.when(f.isNotNull() & e.isNotNull(), f.cast("timestamp_ntz") + e)
+
+
+def combine_date_time(df: DataFrame, fecha: str, hora: str) -> Column:
+    """Date plus a time of day held as clock text or as a day-time interval, by the column's type.
+
+    Missing or unparseable input gives NULL.
+    """
+    dtype = df.schema[hora].dataType
+    if isinstance(dtype, T.DayTimeIntervalType):
+        return date_plus_interval(fecha, hora)
+    return clock_timestamp(fecha, hora)
+
+
 def clock_hour(hora: Column | str) -> Column:
     """Hour 0-23 of a valid clock text, else NULL."""
     h = _col(hora)

@@ -19,7 +19,9 @@ from starmart.operators.keys import number_rows
 from starmart.plans import dimensions as D
 from starmart.plans import facts as H
 from starmart.plans.audit import key_integrity
-from starmart.schemas import DIMENSION_NATURAL_KEYS, DIMENSIONS, FACTS, WAREHOUSE_TABLES, surrogate_key_of
+from starmart.schemas import (
+    DIMENSION_NATURAL_KEYS, DIMENSIONS, FACTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, surrogate_key_of,
+)
 from starmart.sources.store import WarehouseStore, new_run_id
 from starmart.session import checkpoint_dir
 from starmart.sources.tables import SourceTables
@@ -139,6 +141,7 @@ def refresh_full(spark: SparkSession, src: SourceTables, store: WarehouseStore,
     Runs only when forced or when :func:`freshness_check` asks for a reload;
     returns (table_name, rows) after the run.
     """
+    store.create_missing(WAREHOUSE_SCHEMAS)
     verdict = freshness_check(spark, store, src.servicio, force).first()
     if verdict["reload"]:
         run_id = store.begin_run(_run_params(load_date, source_id, start, end))
@@ -297,3 +300,8 @@ def upsert_fact(spark: SparkSession, src: SourceTables, store: WarehouseStore, f
     staged = store.stage(fact, D.conform(merged, fact), run_id)
     store.publish({fact: run_id}, run_id)
     return staged
+
+
+def truncate_warehouse(store: WarehouseStore) -> None:
+    """Empty all eight tables at once (one manifest), keeping their schemas."""
+    store.truncate({t: WAREHOUSE_SCHEMAS[t] for t in FACTS + DIMENSIONS})

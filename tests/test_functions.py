@@ -102,3 +102,12 @@ def test_time_bands_and_periods(spark):
     assert [r.b for r in rows[:3]] == ["Medianoche (00:00 - 01:59)", "Mañana (08:00 - 09:59)", "Noche (22:00 - 23:59)"]
     assert [r.p for r in rows[3:9]] == ["Nocturno", "AM", "AM", "PM", "PM", "Nocturno"]
     assert rows[9].b == NA_TEXT and rows[9].p == NA_TEXT
+
+
+def test_combine_date_time_text_and_interval(spark):
+    df = spark.createDataFrame([(dt.date(2024, 3, 1), "10:00:01.5", dt.timedelta(hours=25)),
+                                (dt.date(2024, 3, 1), "", None)], "f date, h string, i interval day to second")
+    from starmart.functions.clock import combine_date_time
+    rows = df.select(combine_date_time(df, "f", "h").alias("a"), combine_date_time(df, "f", "i").alias("b")).collect()
+    assert rows[0].a == dt.datetime(2024, 3, 1, 10, 0, 1, 500000) and rows[0].b == dt.datetime(2024, 3, 2, 1, 0)
+    assert rows[1].a is None and rows[1].b is None

@@ -102,3 +102,13 @@ def test_fact_plans_have_no_python_and_no_single_partition_window(spark, sf0001)
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SinglePartition" not in plan
+
+
+def test_truncate_empties_all_tables_at_once(spark, sf0001):
+    src = SourceTables.from_path(spark, sf0001)
+    store = WarehouseStore(spark, new_work_path(spark, "wh"))
+    refresh.refresh_full(spark, src, store, dt.date(2026, 2, 1), force=True)
+    refresh.truncate_warehouse(store)
+    tables = store.tables()
+    assert len(tables) == 8 and all(df.count() == 0 for df in tables.values())
+    assert refresh.freshness_check(spark, store, src.servicio).first().stored_verdict
