@@ -28,7 +28,7 @@ def number_rows(df: DataFrame, order_cols: str | list[str], key_col: str, start:
 
     The order columns must identify rows uniquely for the numbering to be
     repeatable. No step moves all rows into one task; only one count per
-    partition reaches the driver.
+    partition reaches the Spark driver.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     checkpoint_dir(df.sparkSession)
