@@ -55,6 +55,38 @@ def combine_date_time(df: DataFrame, fecha: str, hora: str) -> Column:
     return clock_timestamp(fecha, hora)
 
 
+def clock_micros(fecha: Column | str, hora: Column | str) -> Column:
+    """Date plus valid clock text as whole microseconds since 1970-01-01 00:00 (wall clock, no zone).
+
+    Integer arithmetic on the text's fields: cheaper than parsing a timestamp,
+    exact, and independent of the session time zone. NULL when either part is
+    missing or the text is not a valid clock time.
+    """
+    f, h = _col(fecha), _col(hora)
+    hh = F.substring(h, 1, 2).cast("long")
+    mm = F.substring(h, 4, 2).cast("long")
+    ss = F.substring(h, 7, 2).cast("long")
+    frac = F.rpad(F.substring(h, 10, 6), 6, "0").cast("long")
+    micros = (F.unix_date(f).cast("long") * F.lit(MICROS_PER_DAY) + hh * F.lit(MICROS_PER_HOUR)
+              + mm * F.lit(MICROS_PER_MINUTE) + ss * F.lit(1_000_000) + frac)
+    return F.when(f.isNotNull() & is_valid_clock(h), micros)
+
+
+def micros_to_timestamp(micros: Column | str) -> Column:
+    """Wall-clock microseconds since 1970-01-01 back to a ``timestamp_ntz`` (zone-independent)."""
+    m = _col(micros)
+    days = F.floor(m / F.lit(MICROS_PER_DAY)).cast("int")
+    rest = (m - days.cast("long") * F.lit(MICROS_PER_DAY)).cast("decimal(20,0)") / F.lit(1_000_000)
+    base = F.date_from_unix_date(days).cast("timestamp_ntz")
+    return F.when(m.isNotNull(), base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)")))
+
+
+def minutes_between_micros(start: Column | str, end: Column | str) -> Column:
+    """Fractional minutes between two microsecond instants; NULL if either is NULL or end is before start."""
+    s, e = _col(start), _col(end)
+    return F.when(e >= s, (e - s) / F.lit(float(MICROS_PER_MINUTE)))
+
+
 def clock_hour(hora: Column | str) -> Column:
     """Hour 0-23 of a valid clock text, else NULL."""
     h = _col(hora)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import clock_timestamp, minutes_between
+from starmart.functions.clock import clock_micros, micros_to_timestamp, minutes_between_micros
 
 # Status ids of the service workflow.
 STARTED, ASSIGNED, INCIDENT, PICKED_UP, DELIVERED, CLOSED, CANCELLED = 1, 2, 3, 4, 5, 6, 7
@@ -45,7 +45,7 @@ PHASES = {
 
 
 def history_rows(estado_servicio: DataFrame, estado: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Usable history rows: (servicio_id, estado_id, ts).
+    """Usable history rows: (servicio_id, estado_id, t), ``t`` in wall-clock microseconds.
 
     A row is usable when its status exists in the status lookup, its service
     id is present and its date plus clock text form a valid time. The lookup
@@ -56,23 +56,29 @@ def history_rows(estado_servicio: DataFrame, estado: DataFrame, as_of: dt.date |
         rows = rows.where(F.col("fecha") <= F.lit(as_of))
     known = F.broadcast(estado.select(F.col("id").alias("_estado")))
     rows = rows.join(known, F.col("estado_id") == F.col("_estado"), "left_semi")
-    return (rows.select("servicio_id", "estado_id", clock_timestamp("fecha", "hora").alias("ts"))
-            .where(F.col("ts").isNotNull()))
+    return (rows.select("servicio_id", "estado_id", clock_micros("fecha", "hora").alias("t"))
+            .where(F.col("t").isNotNull()))
 
 
-def service_status_summary(history: DataFrame, milestones: dict[int, str] | None = None) -> DataFrame:
+def service_status_summary(history: DataFrame, milestones: dict[int, str] | None = None,
+                           as_timestamps: bool = True) -> DataFrame:
     """One row per service: first time of each milestone, current status and its time.
 
     The current status is the status of the latest row; among rows at that
-    time the highest status id wins. Repeated rows change nothing.
+    time the highest status id wins. Repeated rows change nothing. Times are
+    aggregated as microsecond longs; ``as_timestamps`` turns the results into
+    ``timestamp_ntz`` columns (per service, after the aggregation).
     """
     milestones = milestones or MILESTONES
-    aggs = [F.min(F.when(F.col("estado_id") == s, F.col("ts"))).alias(name) for s, name in milestones.items()]
-    aggs.append(F.max(F.struct("ts", "estado_id")).alias("_latest"))
-    return (history.groupBy(F.col("servicio_id").alias("id_servicio")).agg(*aggs)
-            .withColumn("id_estado_actual", F.col("_latest.estado_id"))
-            .withColumn("ts_ultimo", F.col("_latest.ts"))
-            .drop("_latest"))
+    aggs = [F.min(F.when(F.col("estado_id") == s, F.col("t"))).alias(name) for s, name in milestones.items()]
+    aggs.append(F.max(F.struct("t", "estado_id")).alias("_latest"))
+    out = (history.groupBy(F.col("servicio_id").alias("id_servicio")).agg(*aggs)
+           .withColumn("id_estado_actual", F.col("_latest.estado_id"))
+           .withColumn("ts_ultimo", F.col("_latest.t"))
+           .drop("_latest"))
+    if as_timestamps:
+        out = out.withColumns({c: micros_to_timestamp(c) for c in [*milestones.values(), "ts_ultimo"]})
+    return out
 
 
 def cap(c: Column, limit: float) -> Column:
@@ -80,17 +86,17 @@ def cap(c: Column, limit: float) -> Column:
     return F.when(c <= F.lit(limit), c)
 
 
-def lifecycle_durations(summary: DataFrame, request_ts: Column | None = None,
+def lifecycle_durations(summary: DataFrame, request_t: Column | None = None,
                         apply_caps: bool = True) -> DataFrame:
-    """Add phase and total durations (fractional minutes) to a status summary.
+    """Add phase and total durations (fractional minutes) to a status summary in microseconds.
 
     total = start (started, else assigned) to end (closed, else delivered);
     when that is NULL, request time to closed. Caps apply last.
     """
-    cols = {name: minutes_between(a, b) for name, (a, b) in PHASES.items()}
-    total = minutes_between(F.coalesce("ts_iniciado", "ts_asignado"), F.coalesce("ts_cerrado", "ts_entregado"))
-    if request_ts is not None:
-        total = F.coalesce(total, minutes_between(request_ts, F.col("ts_cerrado")))
+    cols = {name: minutes_between_micros(a, b) for name, (a, b) in PHASES.items()}
+    total = minutes_between_micros(F.coalesce("ts_iniciado", "ts_asignado"), F.coalesce("ts_cerrado", "ts_entregado"))
+    if request_t is not None:
+        total = F.coalesce(total, minutes_between_micros(request_t, F.col("ts_cerrado")))
     cols["tiempo_total_minutos"] = total
     out = summary.withColumns(cols)
     if apply_caps:
@@ -101,10 +107,10 @@ def lifecycle_durations(summary: DataFrame, request_ts: Column | None = None,
 def service_lifecycle(servicio: DataFrame, estado: DataFrame, estado_servicio: DataFrame,
                       as_of: dt.date | None = None) -> DataFrame:
     """Per service: current status (-1 without history) and capped phase and total durations."""
-    summary = service_status_summary(history_rows(estado_servicio, estado, as_of))
+    summary = service_status_summary(history_rows(estado_servicio, estado, as_of), as_timestamps=False)
     services = servicio.select(
         F.col("id").alias("id_servicio"),
-        clock_timestamp("fecha_solicitud", "hora_solicitud").alias("_request_ts"))
+        clock_micros("fecha_solicitud", "hora_solicitud").alias("_request_t"))
     joined = services.join(summary, "id_servicio", "left")
-    out = lifecycle_durations(joined, F.col("_request_ts"))
+    out = lifecycle_durations(joined, F.col("_request_t"))
     return out.withColumn("id_estado_actual", F.coalesce(F.col("id_estado_actual"), F.lit(-1).cast("long")))

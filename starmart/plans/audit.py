@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.clock import clock_timestamp, is_valid_clock, utc_date
+from starmart.functions.clock import clock_micros, is_valid_clock, utc_date
 from starmart.functions.calendar import DEFAULT_END, DEFAULT_START
 from starmart.operators.incidents import MAX_INCIDENTS_PER_SERVICE_DAY
 from starmart.operators.lifecycle import DURATION_CAPS, history_rows, lifecycle_durations, service_status_summary
@@ -248,8 +248,8 @@ def cleansing_report(src: SourceTables, start=DEFAULT_START, end=DEFAULT_END,
     svc_counts = svc.agg(F.count(F.lit(1)).alias("services_in"), F.count_if(~keyed).alias("services_no_keys"),
                          F.count_if(keyed).alias("services_out"))
     kept = svc.where(keyed).select(F.col("id").alias("id_servicio"),
-                                   clock_timestamp("fecha_solicitud", "hora_solicitud").alias("_req"))
-    summary = service_status_summary(history_rows(src.estado_servicio, src.estado))
+                                   clock_micros("fecha_solicitud", "hora_solicitud").alias("_req"))
+    summary = service_status_summary(history_rows(src.estado_servicio, src.estado), as_timestamps=False)
     raw = lifecycle_durations(kept.join(summary, "id_servicio", "left"), F.col("_req"), apply_caps=False)
     names = {"tiempo_fase_asignacion": "nulled_asignacion", "tiempo_fase_recogida": "nulled_recogida",
              "tiempo_fase_entrega": "nulled_entrega", "tiempo_fase_cierre": "nulled_cierre",

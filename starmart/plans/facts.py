@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import clock_hour, clock_timestamp
+from starmart.functions.clock import clock_hour, clock_micros
 from starmart.operators.enrich import package_counts
 from starmart.operators.incidents import rank_within_service_day
 from starmart.operators.keys import UNKNOWN_ID, attach_key, number_rows
@@ -57,17 +57,17 @@ def hecho_servicios_rows(src: SourceTables, dims: dict[str, DataFrame], load_dat
     keys are attached afterwards.
     """
     unknown = _unknown_keys(dims)
-    summary = service_status_summary(history_rows(src.estado_servicio, src.estado))
+    summary = service_status_summary(history_rows(src.estado_servicio, src.estado), as_timestamps=False)
     docs = package_counts(src.documento)
     services = (src.servicio
                 .select(F.col("id").alias("id_servicio"), "fecha_solicitud", "hora_solicitud", "mensajero_id",
                         "usuario_id", "es_prueba")
                 .join(_date_lookup(dims["dim_fecha"]), F.col("fecha_solicitud") == F.col("_fd"), "inner")
                 .join(_hour_lookup(dims["dim_tiempo"]), clock_hour("hora_solicitud") == F.col("_hh"), "inner"))
-    request_ts = clock_timestamp("fecha_solicitud", "hora_solicitud")
+    request_t = clock_micros("fecha_solicitud", "hora_solicitud")
     rows = (services.join(summary, "id_servicio", "left")
             .join(docs, "id_servicio", "left"))
-    rows = lifecycle_durations(rows, request_ts)
+    rows = lifecycle_durations(rows, request_t)
     users = src.usuario.select(F.col("id").alias("_uid"), F.col("sede_id").alias("_sede"))
     rows = rows.join(users, F.col("usuario_id") == F.col("_uid"), "left")
     rows = attach_key(rows, "_sede", dims["dim_ubicacion"], "id_sede", "key_dim_ubicacion", "key_dim_ubicacion",

@@ -141,11 +141,13 @@ def refresh_full(spark: SparkSession, src: SourceTables, store: WarehouseStore,
     Runs only when forced or when :func:`freshness_check` asks for a reload;
     returns (table_name, rows) after the run.
     """
-    store.create_missing(WAREHOUSE_SCHEMAS)
     verdict = freshness_check(spark, store, src.servicio, force).first()
     if verdict["reload"]:
         run_id = store.begin_run(_run_params(load_date, source_id, start, end))
         _full_build(spark, src, store, load_date, run_id, start, end, resume=False)
+    else:
+        # a reload publishes all eight; without one, still make sure every table exists
+        store.create_missing(WAREHOUSE_SCHEMAS)
     tables = store.tables()
     return counts_frame(spark, row_counts(tables, [t for t in WAREHOUSE_TABLES if t in tables]))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starmart.functions.clock import is_valid_clock, utc_date, utc_hour_start
+from starmart.functions.clock import is_valid_clock, micros_to_timestamp, utc_date, utc_hour_start
 from starmart.operators.incidents import MAX_INCIDENTS_PER_SERVICE_DAY
 from starmart.operators.lifecycle import history_rows
 from starmart.schemas import SOURCE_SCHEMAS
@@ -54,7 +54,7 @@ def _changes(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
 
 def current_status_stream(status_rows: DataFrame, estado: DataFrame) -> DataFrame:
     """Running current status per service: the latest valid history row, ties to the higher status."""
-    hist = history_rows(status_rows, estado)
+    hist = history_rows(status_rows, estado).withColumn("ts", micros_to_timestamp("t"))
     return (hist.groupBy(F.col("servicio_id").alias("id_servicio"))
             .agg(F.max(F.struct("ts", "estado_id")).alias("latest")))
 
