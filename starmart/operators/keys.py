@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +33,16 @@ def number_rows(df: DataFrame, order_cols: str | list[str], key_col: str, start:
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     checkpoint_dir(df.sparkSession)
+    # Range partitioning samples its input before shuffling it; keeping the input for the
+    # duration of the numbering means the (possibly expensive) plan runs once, not twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     # Without an explicit count, adaptive execution sizes the range partitions from the data.
-    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols))
+    ranged = (source.repartitionByRange(num_partitions, *cols) if num_partitions else source.repartitionByRange(*cols))
     ranged = ranged.sortWithinPartitions(*cols)
-    fixed = ranged.checkpoint(eager=True)
+    try:
+        fixed = ranged.checkpoint(eager=True)
+    finally:
+        source.unpersist()
     counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).count().collect())
     offsets, acc = [], 0
     for p in range(max(counts) + 1 if counts else 0):

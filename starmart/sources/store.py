@@ -3,8 +3,8 @@
 Layout under ``base``::
 
     {table}/run={run_id}/      one immutable version of a table (Parquet)
-    _manifest/run={run_id}/    which version of every table is published
-    _runs/run={run_id}/        parameters of a refresh run (for restarts)
+    manifest/run={run_id}/     which version of every table is published
+    runs/run={run_id}/         parameters of a refresh run (for restarts)
 
 A refresh writes every table it rebuilds as a new version, validates the
 staged versions and only then writes one manifest naming all of them. Each
@@ -52,13 +52,13 @@ class WarehouseStore:
         run_id = run_id or new_run_id()
         rows = [(k, str(v)) for k, v in sorted(params.items())]
         (self.spark.createDataFrame(rows, "param string, value string").coalesce(1)
-         .write.mode("overwrite").json(f"{self.base}/_runs/run={run_id}"))
+         .write.mode("overwrite").json(f"{self.base}/runs/run={run_id}"))
         return run_id
 
     def runs(self) -> DataFrame | None:
-        if not self._exists(f"{self.base}/_runs"):
+        if not self._exists(f"{self.base}/runs"):
             return None
-        return self.spark.read.schema("param string, value string, run string").json(f"{self.base}/_runs")
+        return self.spark.read.schema("param string, value string, run string").json(f"{self.base}/runs")
 
     def unpublished_run(self, params: dict[str, str]) -> str | None:
         """Latest run with these parameters that never reached a manifest (a stopped refresh)."""
@@ -84,9 +84,9 @@ class WarehouseStore:
 
     # -- manifest --------------------------------------------------------------
     def _manifests(self) -> DataFrame | None:
-        if not self._exists(f"{self.base}/_manifest"):
+        if not self._exists(f"{self.base}/manifest"):
             return None
-        return self.spark.read.schema("table_name string, version string, run string").json(f"{self.base}/_manifest")
+        return self.spark.read.schema("table_name string, version string, run string").json(f"{self.base}/manifest")
 
     def _manifests_runs(self) -> list[str]:
         m = self._manifests()
@@ -108,7 +108,7 @@ class WarehouseStore:
         merged.update(versions)
         rows = sorted(merged.items())
         (self.spark.createDataFrame(rows, "table_name string, version string").coalesce(1)
-         .write.mode("overwrite").json(f"{self.base}/_manifest/run={run_id}"))
+         .write.mode("overwrite").json(f"{self.base}/manifest/run={run_id}"))
 
     # -- reading ---------------------------------------------------------------
     def has(self, table: str) -> bool:
