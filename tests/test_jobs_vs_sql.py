@@ -14,7 +14,12 @@ ODD_DATA_JOBS = [
     "service_lifecycle", "service_current_status", "incident_burst_cap", "status_log_quarantine",
     "rejected_services", "cleansing_report", "validate_sources", "duplicate_status_rows", "courier_top_vehicle",
     "services_by_client_month", "top_couriers", "courier_scorecard", "duration_percentiles", "status_funnel",
-    "stream_incident_burst_cap", "stream_current_status",
+    "stream_incident_burst_cap", "stream_current_status", "service_milestones", "package_counts",
+    "incident_utc_date_hour", "service_site_resolution", "courier_display_names", "clean_site_text",
+    "busiest_service_logs", "open_services_aging", "reassigned_services", "courier_vehicle_usage",
+    "services_by_month", "peak_time_bands", "demand_by_city", "incidents_by_client_courier", "key_integrity",
+    "courier_rolling_7day", "client_courier_share", "month_over_month_growth", "holiday_vs_workday_demand",
+    "phase_bottleneck", "top_sites_per_client", "test_row_share",
 ]
 
 
