@@ -100,6 +100,28 @@ def member_key(dim: DataFrame, natural_col: str, key_col: str, natural_id, fallb
     return fallback if value is None else value
 
 
+# Number of shuffle buckets over which rows with a NULL join key are spread.
+NULL_SPREAD = 64
+
+
+def left_join_spreading_nulls(left: DataFrame, probe: Column, right: DataFrame, right_key: str,
+                              spread: int = NULL_SPREAD) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``probe == right_key``, with NULL probes spread out.
+
+    A hash-partitioned join sends every NULL key to one partition, so a fact
+    whose id is often missing would put all of those rows in one task. NULL
+    never matches, so those rows get a random salt and the right side a salt
+    of 0: the salt is part of the shuffle key, the result is unchanged, and
+    NULL rows are spread over ``spread`` partitions. Non-NULL hot keys are
+    split by adaptive execution's skew handling.
+    """
+    salt = F.when(probe.isNull(), (F.rand(17) * spread).cast("int") + 1).otherwise(F.lit(0))
+    l = left.withColumn("_salt", salt)
+    r = right.withColumn("_salt0", F.lit(0))
+    joined = l.join(r, (probe == F.col(right_key)) & (F.col("_salt") == F.col("_salt0")), "left")
+    return joined.drop("_salt", "_salt0")
+
+
 def attach_key(fact: DataFrame, fact_col: str | Column, dim: DataFrame, natural_col: str, key_col: str,
                out_col: str, default_key: int | None, broadcast: bool = False) -> DataFrame:
     """Left-join a dimension's surrogate key onto ``fact``.
@@ -108,12 +130,14 @@ def attach_key(fact: DataFrame, fact_col: str | Column, dim: DataFrame, natural_
     Only the two key columns of the dimension are read. ``broadcast`` is for
     dimensions whose size is bounded by construction (calendar, hours, fixed
     lookups); growing dimensions are left to adaptive execution, which
-    broadcasts them at run time only when their measured size is small.
+    broadcasts them at run time only when their measured size is small, and
+    are joined with NULL keys spread over many partitions.
     """
     lookup = dim.select(F.col(natural_col).alias("_nk"), F.col(key_col).alias("_k"))
-    if broadcast:
-        lookup = F.broadcast(lookup)
     probe = F.col(fact_col) if isinstance(fact_col, str) else fact_col
-    joined = fact.join(lookup, probe == F.col("_nk"), "left")
+    if broadcast:
+        joined = fact.join(F.broadcast(lookup), probe == F.col("_nk"), "left")
+    else:
+        joined = left_join_spreading_nulls(fact, probe, lookup, "_nk")
     key = F.col("_k") if default_key is None else F.coalesce(F.col("_k"), F.lit(default_key).cast("long"))
     return joined.withColumn(out_col, key).drop("_nk", "_k")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import clock_hour, clock_micros
 from starmart.operators.enrich import package_counts
 from starmart.operators.incidents import rank_within_service_day
-from starmart.operators.keys import UNKNOWN_ID, attach_key, number_rows
+from starmart.operators.keys import UNKNOWN_ID, attach_key, left_join_spreading_nulls, number_rows
 from starmart.operators.lifecycle import INCIDENT, history_rows, lifecycle_durations, service_status_summary
 from starmart.plans.dimensions import conform
 from starmart.sources.tables import SourceTables
@@ -69,7 +69,7 @@ def hecho_servicios_rows(src: SourceTables, dims: dict[str, DataFrame], load_dat
             .join(docs, "id_servicio", "left"))
     rows = lifecycle_durations(rows, request_t)
     users = src.usuario.select(F.col("id").alias("_uid"), F.col("sede_id").alias("_sede"))
-    rows = rows.join(users, F.col("usuario_id") == F.col("_uid"), "left")
+    rows = left_join_spreading_nulls(rows, F.col("usuario_id"), users, "_uid")
     rows = attach_key(rows, "_sede", dims["dim_ubicacion"], "id_sede", "key_dim_ubicacion", "key_dim_ubicacion",
                       unknown["dim_ubicacion"])
     rows = attach_key(rows, "mensajero_id", dims["dim_mensajero"], "id_mensajero", "key_dim_mensajero",
@@ -104,8 +104,8 @@ def hecho_novedades_rows(src: SourceTables, dims: dict[str, DataFrame], load_dat
             .join(_hour_lookup(dims["dim_tiempo"]), F.col("hora_utc") == F.col("_hh"), "inner"))
     services = src.servicio.select(F.col("id").alias("_sid"), F.col("usuario_id").alias("_req"))
     users = src.usuario.select(F.col("id").alias("_uid"), F.col("sede_id").alias("_sede"))
-    rows = (kept.join(services, F.col("servicio_id") == F.col("_sid"), "left")
-            .join(users, F.col("_req") == F.col("_uid"), "left"))
+    rows = left_join_spreading_nulls(kept.join(services, F.col("servicio_id") == F.col("_sid"), "left"),
+                                     F.col("_req"), users, "_uid")
     rows = attach_key(rows, "_sede", dims["dim_ubicacion"], "id_sede", "key_dim_ubicacion", "key_dim_ubicacion",
                       unknown["dim_ubicacion"])
     rows = attach_key(rows, "mensajero_id", dims["dim_mensajero"], "id_mensajero", "key_dim_mensajero",
