@@ -117,7 +117,8 @@ def left_join_spreading_nulls(left: DataFrame, probe: Column, right: DataFrame,
     """
     salt = F.when(probe.isNull(), (F.rand(17) * spread).cast("int") + 1).otherwise(F.lit(0))
     l = left.withColumn("_salt", salt)
-    r = right.withColumn("_salt0", F.lit(0))
+    # a column expression (not a literal) so the optimizer keeps the salt in the shuffle key
+    r = right.withColumn("_salt0", (F.col(right_key) * 0).cast("int"))
     joined = l.join(r, (probe == F.col(right_key)) & (F.col("_salt") == F.col("_salt0")), "left")
     return joined.drop("_salt", "_salt0")
 

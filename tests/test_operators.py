@@ -136,3 +136,26 @@ def test_exact_percentiles_against_numpy(spark):
         for name, p in (("p10", 0.1), ("p50", 0.5), ("p99", 0.99)):
             assert abs(res[g][name] - float(np.percentile(vals, p * 100))) < 1e-9, (g, name)
         assert res[g].n == len(vals)
+
+
+def test_null_keys_are_spread_and_get_the_default(spark):
+    from starmart.operators.keys import NULL_SPREAD
+    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+             "spark.sql.shuffle.partitions": "32"}
+    old = {k: spark.conf.get(k) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        fact = spark.range(20000).select(F.col("id").alias("f"),
+                                         F.when(F.col("id") % 1000 == 0, F.col("id") % 7).alias("x"))
+        dim = spark.createDataFrame([(i, 100 + i) for i in range(7)], "id_x bigint, key_x bigint")
+        out = attach_key(fact, "x", dim, "id_x", "key_x", "key_x", -9)
+        rows = out.collect()
+        assert len(rows) == 20000
+        assert all(r.key_x == (100 + r.x if r.x is not None else -9) for r in rows)
+        per_part = (out.where(F.col("x").isNull()).groupBy(F.spark_partition_id().alias("p")).count().collect())
+        assert len(per_part) > NULL_SPREAD // 4
+        assert max(r["count"] for r in per_part) < 20000 // 4
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
