@@ -66,6 +66,7 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- lifecycle and enrichment steps ----------------------------------------------------
 
 def service_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per service: current status and phase and total durations in minutes, capped."""
     s = _src(spark, source_dir)
     return lifecycle.service_lifecycle(s.servicio, s.estado, s.estado_servicio).select(
         "id_servicio", "id_estado_actual", "tiempo_fase_asignacion", "tiempo_fase_recogida", "tiempo_fase_entrega",
@@ -73,45 +74,55 @@ def service_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def service_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First time each service reached started, assigned, picked up, delivered and closed."""
     return operations.service_milestones(_src(spark, source_dir))
 
 
 def service_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current status of every service with history, and the time of that row."""
     return operations.service_current_status(_src(spark, source_dir))
 
 
 def courier_vehicle_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services per courier and vehicle-type name."""
     s = _src(spark, source_dir)
     return enrich.courier_vehicle_usage(s.servicio, s.tipo_vehiculo)
 
 
 def courier_top_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each courier's most used vehicle-type name (ties to the first name, NULL last)."""
     s = _src(spark, source_dir)
     return enrich.courier_top_vehicle(enrich.courier_vehicle_usage(s.servicio, s.tipo_vehiculo))
 
 
 def package_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attached documents per service id."""
     return enrich.package_counts(_src(spark, source_dir).documento)
 
 
 def incident_burst_cap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents kept by the seven-per-service-per-UTC-day cap, with their rank."""
     return incidents.incident_burst_cap(_src(spark, source_dir).novedad)
 
 
 def incident_utc_date_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """UTC date and hour of every incident."""
     return incidents.incident_utc_date_hour(_src(spark, source_dir).novedad)
 
 
 def service_site_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site and client of each service through its requester, against the service's own client."""
     s = _src(spark, source_dir)
     return enrich.service_site_resolution(s.servicio, s.usuario, s.sede)
 
 
 def courier_display_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courier display names from first and last name, falling back to the login name."""
     return enrich.courier_display_names(_src(spark, source_dir).mensajero)
 
 
 def clean_site_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The site table with its name, address and phone cleaned by the text rule."""
     return clean_text_columns(_src(spark, source_dir).sede, ["nombre", "direccion", "telefono"])
 
 
@@ -123,22 +134,27 @@ def status_log_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services the service fact drops, with the reason (written as a rejects table)."""
     return _write_and_read(spark, audit.rejected_services(_src(spark, source_dir).servicio), "rejected-services")
 
 
 def duplicate_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status-history rows recorded more than once, with their copy counts."""
     return audit.duplicate_status_rows(_src(spark, source_dir).estado_servicio)
 
 
 def busiest_service_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 services with the most status-history rows (load tests, runaway clients)."""
     return audit.busiest_service_logs(_src(spark, source_dir).estado_servicio)
 
 
 def status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services that ever reached each status, and services currently in it."""
     return operations.status_funnel(_src(spark, source_dir))
 
 
 def open_services_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services not yet delivered, closed or cancelled at 2026-01-31, with their age in days."""
     return operations.open_services_aging(_src(spark, source_dir))
 
 
@@ -148,6 +164,7 @@ def reassigned_services(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleansing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows dropped and values nulled by the fact cleansing rules, per rule."""
     return audit.cleansing_report(_src(spark, source_dir))
 
 
@@ -168,26 +185,32 @@ def _build_and_store(spark: SparkSession, source_dir: str, table: str) -> DataFr
 
 
 def build_dim_estado(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the status dimension (cleaned lookup plus the unknown member)."""
     return _build_and_store(spark, source_dir, "dim_estado")
 
 
 def build_dim_tipo_novedad(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the incident-type dimension."""
     return _build_and_store(spark, source_dir, "dim_tipo_novedad")
 
 
 def build_dim_ubicacion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the location dimension: each site with its client and city hierarchy."""
     return _build_and_store(spark, source_dir, "dim_ubicacion")
 
 
 def build_dim_mensajero(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the courier dimension with operating city and most-used vehicle type."""
     return _build_and_store(spark, source_dir, "dim_mensajero")
 
 
 def build_hecho_servicios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the service fact: current status, packages and capped phase durations."""
     return _build_and_store(spark, source_dir, "hecho_servicios")
 
 
 def build_hecho_novedades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the incident fact (UTC date and hour, at most seven per service and day)."""
     return _build_and_store(spark, source_dir, "hecho_novedades")
 
 
@@ -198,6 +221,7 @@ def _fresh_store(spark: SparkSession) -> WarehouseStore:
 
 
 def refresh_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full reload into a new store: six dimensions, then both facts, key checks, one publish."""
     return refresh.refresh_full(spark, _src(spark, source_dir), _fresh_store(spark), DEFAULT_LOAD_DATE,
                                 source_id=source_dir)
 
@@ -217,17 +241,20 @@ def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finish a stopped full reload (or run one), ending with the tables of an uninterrupted run."""
     return refresh.refresh_restart(spark, _src(spark, source_dir), _fresh_store(spark), DEFAULT_LOAD_DATE,
                                    source_id=source_dir)
 
 
 def freshness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a freshly loaded warehouse needs a reload: stored verdict and newer source dates."""
     src, store = _src(spark, source_dir), _fresh_store(spark)
     refresh.refresh_full(spark, src, store, DEFAULT_LOAD_DATE, force=True, source_id=source_dir)
     return refresh.freshness_check(spark, store, src.servicio)
 
 
 def append_dimension_rows(spark: SparkSession, source_dir: str, table_name: str = "dim_estado") -> DataFrame:
+    """Append freshly built rows of one dimension to a stored warehouse's table, by column name, without deduplication."""
     src, store = _src(spark, source_dir), _fresh_store(spark)
     refresh.refresh_full(spark, src, store, DEFAULT_LOAD_DATE, force=True, source_id=source_dir)
     return refresh.append_dimension_rows(spark, src, store, table_name, DEFAULT_LOAD_DATE)
@@ -236,19 +263,23 @@ def append_dimension_rows(spark: SparkSession, source_dir: str, table_name: str
 # -- warehouse audits ------------------------------------------------------------------------
 
 def latest_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest load date of the service fact and the calendar date of its last row."""
     wh = _wh(spark, source_dir)
     return refresh.latest_load(wh["hecho_servicios"], wh["dim_fecha"])
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every warehouse table."""
     return audit.table_row_counts(_wh(spark, source_dir))
 
 
 def fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics of every column of both facts (exact quartiles)."""
     return audit.fact_profile(_wh(spark, source_dir))
 
 
 def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary and foreign key violations of the warehouse (all zero for a correct build)."""
     return audit.key_integrity(_wh(spark, source_dir))
 
 
