@@ -9,16 +9,11 @@ from the sources with :data:`DEFAULT_LOAD_DATE` (built once per session).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_text_columns
 from starmart.operators import enrich, incidents, lifecycle
 from starmart.plans import audit, forecast, operations, refresh, reports
-from starmart.plans import dimensions as D
-from starmart.plans import facts as H
 from starmart.plans.warehouse import DEFAULT_LOAD_DATE, warehouse_from_sources
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import new_work_path

@@ -13,8 +13,6 @@ microseconds, so they do not depend on partitioning or summation order.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
