@@ -104,27 +104,52 @@ def member_key(dim: DataFrame, natural_col: str, key_col: str, natural_id, fallb
 NULL_SPREAD = 64
 
 
+def hot_keys(df: DataFrame, column: str, share: float | None = None) -> list:
+    """Values of ``column`` held by at least ``share`` of the rows (default: half a shuffle partition's worth).
+
+    At most ``1 / share`` values can qualify, so the list is bounded whatever
+    the data size. Computed with a partially aggregated count over one column.
+    """
+    if share is None:
+        share = 1.0 / (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    total = df.count()
+    if total == 0:
+        return []
+    limit = max(2, int(total * share))
+    counts = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
+              .where(F.col("_c") >= limit).select(column))
+    return [r[0] for r in counts.collect()]
+
+
 def left_join_spreading_nulls(left: DataFrame, probe: Column, right: DataFrame, right_key: str,
-                              spread: int = NULL_SPREAD) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``probe == right_key``, with NULL probes spread out.
-
-    A hash-partitioned join sends every NULL key to one partition, so a fact
-    whose id is often missing would put all of those rows in one task. NULL
-    never matches, so those rows get a random salt and the right side a salt
-    of 0: the salt is part of the shuffle key, the result is unchanged, and
-    NULL rows are spread over ``spread`` partitions. Non-NULL hot keys are
-    split by adaptive execution's skew handling.
+                              spread: int = NULL_SPREAD, hot: list | None = None) -> DataFrame:
+    """``left`` left-joined to ``right`` (unique on ``right_key``) on ``probe == right_key``,
+    with NULL and hot probe values spread over many shuffle partitions.
+
+    A hash-partitioned join sends all rows of one key to one task. Rows whose
+    probe is NULL (they can never match) or one of the ``hot`` values get a
+    random salt in 1..``spread``; other rows get salt 0. On the right side only
+    the hot keys' rows are replicated once per salt value (a bounded number of
+    rows); the rest get salt 0. The salt is part of the join key, so the
+    result is unchanged while no task receives a whole hot group.
     """
-    salt = F.when(probe.isNull(), (F.rand(17) * spread).cast("int") + 1).otherwise(F.lit(0))
+    hot = list(hot or [])
+    is_hot = probe.isin(hot) if hot else F.lit(False)
+    salt = F.when(probe.isNull() | is_hot, (F.rand(17) * spread).cast("int") + 1).otherwise(F.lit(0))
     l = left.withColumn("_salt", salt)
     # a column expression (not a literal) so the optimizer keeps the salt in the shuffle key
-    r = right.withColumn("_salt0", (F.col(right_key) * 0).cast("int"))
+    base_salt = (F.col(right_key) * 0).cast("int")
+    if hot:
+        salts = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(1), F.lit(spread))).otherwise(F.array(base_salt))
+        r = right.withColumn("_salt0", F.explode(salts))
+    else:
+        r = right.withColumn("_salt0", base_salt)
     joined = l.join(r, (probe == F.col(right_key)) & (F.col("_salt") == F.col("_salt0")), "left")
     return joined.drop("_salt", "_salt0")
 
 
 def attach_key(fact: DataFrame, fact_col: str | Column, dim: DataFrame, natural_col: str, key_col: str,
-               out_col: str, default_key: int | None, broadcast: bool = False) -> DataFrame:
+               out_col: str, default_key: int | None, broadcast: bool = False, hot: list | None = None) -> DataFrame:
     """Left-join a dimension's surrogate key onto ``fact``.
 
     A NULL or unmatched natural id takes ``default_key`` (the unknown member).
@@ -132,13 +157,13 @@ def attach_key(fact: DataFrame, fact_col: str | Column, dim: DataFrame, natural_
     dimensions whose size is bounded by construction (calendar, hours, fixed
     lookups); growing dimensions are left to adaptive execution, which
     broadcasts them at run time only when their measured size is small, and
-    are joined with NULL keys spread over many partitions.
+    are joined with NULL keys and the ``hot`` ids spread over many partitions.
     """
     lookup = dim.select(F.col(natural_col).alias("_nk"), F.col(key_col).alias("_k"))
     probe = F.col(fact_col) if isinstance(fact_col, str) else fact_col
     if broadcast:
         joined = fact.join(F.broadcast(lookup), probe == F.col("_nk"), "left")
     else:
-        joined = left_join_spreading_nulls(fact, probe, lookup, "_nk")
+        joined = left_join_spreading_nulls(fact, probe, lookup, "_nk", hot=hot)
     key = F.col("_k") if default_key is None else F.coalesce(F.col("_k"), F.lit(default_key).cast("long"))
     return joined.withColumn(out_col, key).drop("_nk", "_k")

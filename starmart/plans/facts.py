@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import clock_hour, clock_micros
 from starmart.operators.enrich import package_counts
 from starmart.operators.incidents import rank_within_service_day
-from starmart.operators.keys import UNKNOWN_ID, attach_key, left_join_spreading_nulls, number_rows
+from starmart.operators.keys import UNKNOWN_ID, attach_key, hot_keys, left_join_spreading_nulls, number_rows
 from starmart.operators.lifecycle import INCIDENT, history_rows, lifecycle_durations, service_status_summary
 from starmart.plans.dimensions import conform
 from starmart.sources.tables import SourceTables
@@ -68,12 +68,15 @@ def hecho_servicios_rows(src: SourceTables, dims: dict[str, DataFrame], load_dat
     rows = (services.join(summary, "id_servicio", "left")
             .join(docs, "id_servicio", "left"))
     rows = lifecycle_durations(rows, request_t)
+    # ids held by a large share of services, found on the source columns (cheap, bounded lists)
+    hot_users = hot_keys(src.servicio, "usuario_id")
+    hot_couriers = hot_keys(src.servicio, "mensajero_id")
     users = src.usuario.select(F.col("id").alias("_uid"), F.col("sede_id").alias("_sede"))
-    rows = left_join_spreading_nulls(rows, F.col("usuario_id"), users, "_uid")
+    rows = left_join_spreading_nulls(rows, F.col("usuario_id"), users, "_uid", hot=hot_users)
     rows = attach_key(rows, "_sede", dims["dim_ubicacion"], "id_sede", "key_dim_ubicacion", "key_dim_ubicacion",
                       unknown["dim_ubicacion"])
     rows = attach_key(rows, "mensajero_id", dims["dim_mensajero"], "id_mensajero", "key_dim_mensajero",
-                      "key_dim_mensajero", unknown["dim_mensajero"])
+                      "key_dim_mensajero", unknown["dim_mensajero"], hot=hot_couriers)
     rows = attach_key(rows, F.coalesce(F.col("id_estado_actual"), F.lit(UNKNOWN_ID).cast("long")), dims["dim_estado"],
                       "id_estado", "key_dim_estado", "key_dim_estado", unknown["dim_estado"], broadcast=True)
     return rows.withColumns({
@@ -102,14 +105,17 @@ def hecho_novedades_rows(src: SourceTables, dims: dict[str, DataFrame], load_dat
     kept = (rank_within_service_day(src.novedad)
             .join(_date_lookup(dims["dim_fecha"]), F.col("fecha_utc") == F.col("_fd"), "inner")
             .join(_hour_lookup(dims["dim_tiempo"]), F.col("hora_utc") == F.col("_hh"), "inner"))
+    hot_services = hot_keys(src.novedad, "servicio_id")
+    hot_couriers = hot_keys(src.novedad, "mensajero_id")
     services = src.servicio.select(F.col("id").alias("_sid"), F.col("usuario_id").alias("_req"))
     users = src.usuario.select(F.col("id").alias("_uid"), F.col("sede_id").alias("_sede"))
-    rows = left_join_spreading_nulls(kept.join(services, F.col("servicio_id") == F.col("_sid"), "left"),
-                                     F.col("_req"), users, "_uid")
+    rows = left_join_spreading_nulls(
+        left_join_spreading_nulls(kept, F.col("servicio_id"), services, "_sid", hot=hot_services),
+        F.col("_req"), users, "_uid")
     rows = attach_key(rows, "_sede", dims["dim_ubicacion"], "id_sede", "key_dim_ubicacion", "key_dim_ubicacion",
                       unknown["dim_ubicacion"])
     rows = attach_key(rows, "mensajero_id", dims["dim_mensajero"], "id_mensajero", "key_dim_mensajero",
-                      "key_dim_mensajero", unknown["dim_mensajero"])
+                      "key_dim_mensajero", unknown["dim_mensajero"], hot=hot_couriers)
     rows = attach_key(rows, "tipo_novedad_id", dims["dim_tipo_novedad"], "id_tipo_novedad", "key_dim_tipo_novedad",
                       "key_dim_tipo_novedad", unknown["dim_tipo_novedad"], broadcast=True)
     return rows.withColumns({

@@ -159,3 +159,27 @@ def test_null_keys_are_spread_and_get_the_default(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_hot_keys_are_salted_without_changing_results(spark):
+    from starmart.operators.keys import hot_keys
+    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+             "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        # one id holds a third of the rows, another a sixth; the rest are spread
+        fact = spark.range(30000).select(F.col("id").alias("f"), F.when(F.col("id") % 3 == 0, F.lit(5))
+                                         .when(F.col("id") % 6 == 1, F.lit(6)).otherwise(F.col("id") % 100 + 10).alias("x"))
+        hot = hot_keys(fact, "x")
+        assert set(hot) == {5, 6}
+        dim = spark.createDataFrame([(i, 1000 + i) for i in range(120)], "id_x bigint, key_x bigint")
+        out = attach_key(fact, "x", dim, "id_x", "key_x", "key_x", -9, hot=hot)
+        rows = out.collect()
+        assert len(rows) == 30000 and all(r.key_x == 1000 + r.x for r in rows)
+        per_part = out.where(F.col("x") == 5).groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert len(per_part) > 4 and max(r["count"] for r in per_part) < 10000 // 2
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
