@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import computed_once
 from starmart.llm.labelled import labelled_sample
 
 SAMPLE_PER_LABEL = 5000
@@ -59,7 +60,7 @@ def with_text_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
         "n_capitals": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", "")),
         "n_exclaims": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"), F.lit(""))),
     }
-    return df.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_words", "_bits", "_windows", "_at")
+    return computed_once(df, {k: v.cast("long") for k, v in counts.items()}, drop=("_words", "_bits", "_windows", "_at"))
 
 
 #: What rules may test, each from the counts above.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import computed_once
 from starmart.llm.storage import stored
 
 SPAN = 3
@@ -53,6 +54,8 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
     kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_covered")
     hit = F.col("_repeats").isNotNull()
     out = joined.withColumn("_parts", parts).withColumn("_covered", covered)
-    return (out.withColumn(text_col, F.when(hit, F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "")).otherwise(F.col(text_col)))
-            .withColumn("n_sentences", F.size("_parts").cast("long")).withColumn("n_removed", F.when(hit, F.size("_covered")).otherwise(0).cast("long"))
-            .drop("_repeats", "_parts", "_covered"))
+    found = computed_once(out, {
+        text_col: F.when(hit, F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "")).otherwise(F.col(text_col)),
+        "n_sentences": F.size("_parts").cast("long"), "n_removed": F.when(hit, F.size("_covered")).otherwise(0).cast("long"),
+    }, drop=("_repeats", "_parts", "_covered"))
+    return found.select(*documents.drop("n_sentences", "n_removed").columns, "n_sentences", "n_removed")
