@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import lists, text_runs
-from starmart.llm.storage import stored
+from starmart.llm.storage import join_filters, stored
 from starmart.llm.words import SPACE_WORDS, mix, shingle_sets, split_words
 
 SHINGLE_WORDS = 5
@@ -162,8 +162,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_
     classes = docs.join(first.select(F.col("class_id").alias("id")), "id", "left_semi").select("id", "n_shingles", "sketch")
 
     pairs = stored(candidate_pairs(classes, percent, k, long_list), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(source.join(wanted, "id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles binary"), "shingles")
+    # The comparison is true of every id; it tells Spark that these few ids are worth a join filter.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared").where(F.col("id") >= -2**63)
+    with join_filters(documents.sparkSession):
+        sets = stored(source.join(wanted, "id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles binary"), "shingles")
     links = (pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
              .mapInArrow(_confirm(percent), "a long, b long"))
     components = connected_components(links)

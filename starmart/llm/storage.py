@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import new_work_path
 
@@ -15,3 +18,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def join_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark filter the large side of a join before its shuffle, whatever that side's size.
+
+    Spark builds a Bloom filter from the small side by itself, but by default only for scans
+    of 10 GB and more, and only if the small side has a filter of its own.
+    """
+    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "0")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
