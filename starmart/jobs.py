@@ -18,7 +18,7 @@ from starmart.plans.warehouse import DEFAULT_LOAD_DATE, warehouse_from_sources
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import new_work_path
 from starmart.sources.store import WarehouseStore
-from starmart.sources.tables import SourceTables
+from starmart.sources.tables import SourceTables, folder_signature
 from starmart.streaming import jobs as streaming
 
 
@@ -238,7 +238,7 @@ def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finish a stopped full reload (or run one), ending with the tables of an uninterrupted run."""
     return refresh.refresh_restart(spark, _src(spark, source_dir), _fresh_store(spark), DEFAULT_LOAD_DATE,
-                                   source_id=source_dir)
+                                   source_id=f"{source_dir} {folder_signature(spark, source_dir)}")
 
 
 def freshness_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -128,14 +128,14 @@ def left_join_spreading_nulls(left: DataFrame, probe: Column, right: DataFrame,
 
     A hash-partitioned join sends all rows of one key to one task. Rows whose
     probe is NULL (they can never match) or one of the ``hot`` values get a
-    random salt in 1..``spread``; other rows get salt 0. On the right side only
+    salt in 1..``spread`` from a hash of the row, the same if a task runs again; other rows get salt 0. On the right side only
     the hot keys' rows are replicated once per salt value (a bounded number of
     rows); the rest get salt 0. The salt is part of the join key, so the
     result is unchanged while no task receives a whole hot group.
     """
     hot = list(hot or [])
     is_hot = probe.isin(hot) if hot else F.lit(False)
-    salt = F.when(probe.isNull() | is_hot, (F.rand(17) * spread).cast("int") + 1).otherwise(F.lit(0))
+    salt = F.when(probe.isNull() | is_hot, F.pmod(F.xxhash64(*left.columns), F.lit(spread)).cast("int") + 1).otherwise(F.lit(0))
     l = left.withColumn("_salt", salt)
     # a column expression (not a literal) so the optimizer keeps the salt in the shuffle key
     base_salt = (F.col(right_key) * 0).cast("int")

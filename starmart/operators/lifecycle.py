@@ -69,7 +69,7 @@ def service_status_summary(history: DataFrame, milestones: dict[int, str] | None
     aggregated as microsecond longs; ``as_timestamps`` turns the results into
     ``timestamp_ntz`` columns (per service, after the aggregation).
     """
-    milestones = milestones or MILESTONES
+    milestones = MILESTONES if milestones is None else milestones
     aggs = [F.min(F.when(F.col("estado_id") == s, F.col("t"))).alias(name) for s, name in milestones.items()]
     aggs.append(F.max(F.struct("t", "estado_id")).alias("_latest"))
     out = (history.groupBy(F.col("servicio_id").alias("id_servicio")).agg(*aggs)

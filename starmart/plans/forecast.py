@@ -7,6 +7,7 @@ regression, grouped aggregations for the seasonal demand profile.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -95,44 +96,49 @@ def client_daily_demand(t: Tables) -> DataFrame:
             .groupBy("id_cliente", "fecha").agg(F.sum("services").cast("long").alias("services")))
 
 
-def weekday_profile_forecast(daily: DataFrame, origin: dt.date, horizon_days: int = 28,
-                             history_weeks: int = 8) -> DataFrame:
-    """Forecast per client and day after ``origin``: the client's mean demand on that weekday
-    over the ``history_weeks`` weeks up to ``origin`` (days without services count as zero).
+def seasonal_forecast(daily: DataFrame, origin: dt.date, horizon_days: int = 28) -> DataFrame:
+    """Forecast per client and day after ``origin`` from the whole history up to ``origin``.
 
-    Zero days need no generated rows: each weekday occurs exactly ``history_weeks``
-    times in the window, so the mean is the weekday's sum divided by that number.
+    A client's mean demand on that weekday (days without services count as zero) is scaled by how
+    busy the day's month is for all clients together, compared with an average month. Every client
+    with services gets a forecast, however long ago they were. Weekdays and months are counted on
+    the calendar, so zero days need no rows.
     """
-    start = origin - dt.timedelta(days=7 * history_weeks - 1)
-    window = daily.where((F.col("fecha") >= F.lit(start)) & (F.col("fecha") <= F.lit(origin)))
-    profile = (window.groupBy("id_cliente", F.weekday("fecha").alias("weekday"))
-               .agg((F.sum("services") / F.lit(float(history_weeks))).alias("forecast_services")))
-    days = F.sequence(F.lit(origin + dt.timedelta(days=1)), F.lit(origin + dt.timedelta(days=horizon_days)))
-    clients = window.select("id_cliente").distinct()
-    future = clients.select("id_cliente", F.explode(days).alias("fecha")).withColumn("weekday", F.weekday("fecha"))
-    return (future.join(profile, ["id_cliente", "weekday"], "left")
-            .select("id_cliente", "fecha", F.coalesce("forecast_services", F.lit(0.0)).alias("forecast_services")))
-
-
-def demand_forecast_daily(t: Tables, origin: dt.date | None = None, horizon_days: int = 28,
-                          history_weeks: int = 8) -> DataFrame:
+    history = daily.where(F.col("fecha") <= F.lit(origin))
+    first = history.agg(F.min("fecha")).first()[0] or origin
+    dates = [first + dt.timedelta(days=k) for k in range((origin - first).days + 1)]
+    weekdays, months = Counter(d.weekday() for d in dates), Counter(d.month for d in dates)
+    by_month = {r["m"]: r["n"] for r in history.groupBy(F.month("fecha").alias("m")).agg(F.sum("services").alias("n")).collect()}
+    mean = sum(by_month.values()) / len(dates)
+
+    future = [origin + dt.timedelta(days=k) for k in range(1, horizon_days + 1)]
+    days = [(d, d.weekday(), by_month.get(d.month, 0) / months[d.month] / mean if months[d.month] and mean else 1.0,
+             max(weekdays[d.weekday()], 1)) for d in future]
+    profile = (history.groupBy("id_cliente", F.weekday("fecha").alias("weekday")).agg(F.sum("services").alias("n"))
+               .groupBy("id_cliente").agg(F.map_from_entries(F.collect_list(F.struct("weekday", "n"))).alias("by_weekday")))
+    # The days ahead are a fixed few, so each client's row is repeated for each of them.
+    listed = F.array(*(F.struct(F.lit(d).alias("fecha"), F.lit(w).alias("weekday"), F.lit(s / n).alias("weight")) for d, w, s, n in days))
+    return (profile.select("id_cliente", "by_weekday", F.explode(listed).alias("day"))
+            .select("id_cliente", "day.fecha", (F.coalesce(F.col("by_weekday")[F.col("day.weekday")], F.lit(0)) * F.col("day.weight")).alias("forecast_services")))
+
+
+def demand_forecast_daily(t: Tables, origin: dt.date | None = None, horizon_days: int = 28) -> DataFrame:
     """Daily demand forecast per client for ``horizon_days`` after ``origin`` (default: last request date)."""
     daily = client_daily_demand(t)
     if origin is None:
         origin = daily.agg(F.max("fecha")).first()[0]
-    return weekday_profile_forecast(daily, origin, horizon_days, history_weeks)
+    return seasonal_forecast(daily, origin, horizon_days)
 
 
-def forecast_backtest(t: Tables, origin: dt.date, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Forecast from ``origin`` scored against what happened: MAE of the weekday profile and of a flat mean."""
+def forecast_backtest(t: Tables, origin: dt.date, horizon_days: int = 28) -> DataFrame:
+    """Forecast from ``origin`` scored against what happened: MAE of the forecast and of each client's flat mean."""
     daily = client_daily_demand(t)
-    fc = weekday_profile_forecast(daily, origin, horizon_days, history_weeks)
-    start = origin - dt.timedelta(days=7 * history_weeks - 1)
-    flat = (daily.where((F.col("fecha") >= F.lit(start)) & (F.col("fecha") <= F.lit(origin)))
-            .groupBy("id_cliente").agg((F.sum("services") / F.lit(7.0 * history_weeks)).alias("flat")))
+    history = daily.where(F.col("fecha") <= F.lit(origin))
+    span = F.datediff(F.lit(origin), F.lit(history.agg(F.min("fecha")).first()[0])) + 1
+    flat = history.groupBy("id_cliente").agg((F.sum("services") / span).alias("flat"))
     actual = daily.where((F.col("fecha") > F.lit(origin)) & (F.col("fecha") <= F.lit(origin + dt.timedelta(days=horizon_days))))
-    scored = (fc.join(actual, ["id_cliente", "fecha"], "left").join(flat, "id_cliente", "left")
+    scored = (seasonal_forecast(daily, origin, horizon_days).join(actual, ["id_cliente", "fecha"], "left").join(flat, "id_cliente", "left")
               .withColumn("services", F.coalesce("services", F.lit(0))))
-    return scored.agg(F.avg(F.abs(F.col("forecast_services") - F.col("services"))).alias("mae_weekday_profile"),
+    return scored.agg(F.avg(F.abs(F.col("forecast_services") - F.col("services"))).alias("mae_forecast"),
                       F.avg(F.abs(F.col("flat") - F.col("services"))).alias("mae_flat_mean"),
                       F.count(F.lit(1)).alias("client_days"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.refresh import refresh_full
 from starmart.session import new_work_path
 from starmart.sources.store import WarehouseStore
-from starmart.sources.tables import SourceTables
+from starmart.sources.tables import SourceTables, folder_signature
 
 # Load date used when a job is run without one (fixed, so reruns are identical).
 DEFAULT_LOAD_DATE = dt.date(2026, 2, 1)
@@ -28,22 +28,11 @@ def load_warehouse(store: WarehouseStore) -> dict[str, DataFrame]:
     return store.tables()
 
 
-def _source_signature(source_dir: str) -> tuple:
-    """File sizes and modification times of a local source folder (empty for remote folders)."""
-    if not os.path.isdir(source_dir):
-        return ()
-    sig = []
-    for name in sorted(os.listdir(source_dir)):
-        st = os.stat(os.path.join(source_dir, name))
-        sig.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
-
-
 def warehouse_from_sources(spark: SparkSession, source_dir: str,
                            load_date: dt.date = DEFAULT_LOAD_DATE) -> dict[str, DataFrame]:
     """The warehouse built from ``source_dir`` with ``load_date`` (built once per session)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir) if "://" not in source_dir else source_dir,
-           load_date, _source_signature(source_dir))
+           load_date, folder_signature(spark, source_dir))
     base = _BUILT.get(key)
     if base is None:
         base = new_work_path(spark, "warehouse")

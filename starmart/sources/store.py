@@ -68,8 +68,9 @@ class WarehouseStore:
         wanted = {k: str(v) for k, v in params.items()}
         matching = (runs.groupBy("run").agg(F.map_from_entries(F.collect_list(F.struct("param", "value"))).alias("p"))
                     .collect())
-        published = set(self._manifests_runs())
-        candidates = sorted(r["run"] for r in matching if dict(r["p"]) == wanted and r["run"] not in published)
+        published, last = set(self._manifests_runs()), self._latest()[1] or ""
+        # A run that began before the published one has seen older sources; it is not taken up again.
+        candidates = sorted(r["run"] for r in matching if dict(r["p"]) == wanted and r["run"] not in published and r["run"] > last)
         return candidates[-1] if candidates else None
 
     # -- versions --------------------------------------------------------------
@@ -86,28 +87,31 @@ class WarehouseStore:
     def _manifests(self) -> DataFrame | None:
         if not self._exists(f"{self.base}/manifest"):
             return None
-        return self.spark.read.schema("table_name string, version string, run string").json(f"{self.base}/manifest")
+        return self.spark.read.schema("table_name string, version string, published long, run string").json(f"{self.base}/manifest")
 
     def _manifests_runs(self) -> list[str]:
         m = self._manifests()
         return [] if m is None else [r[0] for r in m.select("run").distinct().collect()]
 
+    def _latest(self) -> tuple[int, str | None]:
+        """Number and run of the last publish; runs may publish in another order than they began."""
+        m = self._manifests()
+        last = None if m is None else m.agg(F.max(F.struct("published", "run")).alias("last")).first()["last"]
+        return (0, None) if last is None else (last["published"] or 0, last["run"])
+
     def current(self) -> dict[str, str]:
         """Published version of each table (empty when nothing was published)."""
-        m = self._manifests()
-        if m is None:
-            return {}
-        latest = m.agg(F.max("run")).first()[0]
-        if latest is None:
+        run = self._latest()[1]
+        if run is None:
             return {}
-        return {r["table_name"]: r["version"] for r in m.where(F.col("run") == latest).collect()}
+        return {r["table_name"]: r["version"] for r in self._manifests().where(F.col("run") == run).collect()}
 
     def publish(self, versions: dict[str, str], run_id: str) -> None:
         """Make ``versions`` (table -> run id) the published state, keeping other tables' versions."""
-        merged = self.current()
+        merged, number = self.current(), self._latest()[0] + 1
         merged.update(versions)
-        rows = sorted(merged.items())
-        (self.spark.createDataFrame(rows, "table_name string, version string").coalesce(1)
+        rows = [(t, v, number) for t, v in sorted(merged.items())]
+        (self.spark.createDataFrame(rows, "table_name string, version string, published long").coalesce(1)
          .write.mode("overwrite").json(f"{self.base}/manifest/run={run_id}"))
 
     # -- reading ---------------------------------------------------------------

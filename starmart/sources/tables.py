@@ -8,6 +8,7 @@ lazy, so Catalyst prunes columns and pushes filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.schemas import SOURCE_SCHEMAS
@@ -69,3 +70,10 @@ class SourceTables:
         merged = dict(self._frames)
         merged.update(frames)
         return SourceTables(merged)
+
+
+def folder_signature(spark: SparkSession, source_dir: str) -> str:
+    """A hash of the names, sizes and change times of all files below a folder in any store that Spark reads."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    row = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(F.sum("h"), F.count("h")).first()
+    return f"{row[1]}-{row[0]}"

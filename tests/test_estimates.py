@@ -62,27 +62,25 @@ def test_approximate_distinct_couriers_within_five_percent(spark, sf001):
     assert all(abs(r.couriers_est - r.exact) <= 0.05 * r.exact for r in both)
 
 
-def test_weekday_profile_forecast_brute_force(spark):
+def test_seasonal_forecast_brute_force(spark):
     random.seed(1)
-    rows = []
     origin = dt.date(2025, 3, 31)
-    for client in (1, 2, 3):
-        for back in range(0, 90):
-            d = origin - dt.timedelta(days=back)
-            if random.random() < 0.6:
-                rows.append((client, d, random.randint(1, 9)))
-    daily = spark.createDataFrame(rows, "id_cliente bigint, fecha date, services bigint")
-    got = {(r.id_cliente, r.fecha): r.forecast_services
-           for r in forecast.weekday_profile_forecast(daily, origin, horizon_days=14, history_weeks=4).collect()}
-    pdf = pd.DataFrame(rows, columns=["c", "d", "s"])
-    start = origin - dt.timedelta(days=27)
-    for client in (1, 2, 3):
-        for k in range(1, 15):
-            day = origin + dt.timedelta(days=k)
-            window = pdf[(pdf.c == client) & (pdf.d >= start) & (pdf.d <= origin)]
-            same = window[[d.weekday() == day.weekday() for d in window.d]]
-            assert math.isclose(got[(client, day)], same.s.sum() / 4.0)
-    assert len(got) == 3 * 14
+    days = [origin - dt.timedelta(days=back) for back in range(500)]
+    rows = [(client, d, random.randint(1, 9)) for client in (1, 2, 3) for d in days if random.random() < 0.6]
+    rows.append((4, days[-1], 5))  # a client whose only service is more than a year old
+    schema = "id_cliente bigint, fecha date, services bigint"
+
+    def forecast_of(history):
+        found = forecast.seasonal_forecast(spark.createDataFrame(history, schema), origin, horizon_days=14).collect()
+        return {(r.id_cliente, r.fecha): r.forecast_services for r in found}
+    got = forecast_of(rows)
+    assert len(got) == 4 * 14
+    for (client, day), value in got.items():
+        same = [s for c, d, s in rows if c == client and d.weekday() == day.weekday()]
+        month = sum(s for _, d, s in rows if d.month == day.month) / sum(d.month == day.month for d in days)
+        season = month / (sum(s for _, _, s in rows) / len(days))
+        assert math.isclose(value, sum(same) / sum(d.weekday() == day.weekday() for d in days) * season)
+    assert forecast_of([(1, days[-2], 100), *rows]) != got
 
 
 def test_time_model_beats_baseline_when_features_matter(spark):
