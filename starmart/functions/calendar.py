@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import NA_TEXT
+from starmart.functions.text import NA_TEXT, clean_text
 
 # Default calendar range of the warehouse (inclusive).
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -156,6 +156,16 @@ def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> Da
         F.array_join(F.array_sort(F.collect_set("name")), "; ").alias("holiday"))
 
 
+def named_holidays(holidays: DataFrame) -> DataFrame:
+    """One row per date of a holiday table (``d``, ``holiday``): its distinct clean names joined by ``'; '``.
+
+    A date without a usable name is a holiday too, named ``NA_TEXT``; rows without a date are ignored.
+    """
+    name = clean_text("holiday")
+    names = F.array_join(F.array_sort(F.collect_set(F.when(name != NA_TEXT, name))), "; ")
+    return holidays.where("d is not null").groupBy("d").agg(F.when(names == "", NA_TEXT).otherwise(names).alias("holiday"))
+
+
 def two_hour_band(hora: Column) -> Column:
     """Label of the two-hour band of an hour, e.g. 'Mañana (08:00 - 09:59)'; NULL gives NA_TEXT."""
     start = (F.floor(hora / 2) * 2).cast("int")

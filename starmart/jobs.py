@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import clean_text_columns
 from starmart.operators import enrich, incidents, lifecycle
-from starmart.plans import audit, forecast, operations, refresh, reports
+from starmart.plans import audit, dashboard, delays, forecast, operations, refresh, reports
 from starmart.plans.warehouse import DEFAULT_LOAD_DATE, warehouse_from_sources
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import new_work_path
@@ -22,8 +22,8 @@ from starmart.sources.tables import SourceTables, folder_signature
 from starmart.streaming import jobs as streaming
 
 
-def _src(spark: SparkSession, source_dir: str) -> SourceTables:
-    return SourceTables.from_path(spark, source_dir)
+def _src(spark: SparkSession, source_dir: str, *names: str) -> SourceTables:
+    return SourceTables.from_path(spark, source_dir, names=list(names))
 
 
 def _wh(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -163,6 +163,32 @@ def cleansing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.cleansing_report(_src(spark, source_dir))
 
 
+def service_phase_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phases of services that took longer than the limit agreed with the client."""
+    return delays.service_phase_sla_breaches(_src(spark, source_dir, "servicio", "usuario", "sede", "estado", "estado_servicio", "sla_limits"))
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every direct step between two statuses, with its frequency and mean wait."""
+    return delays.status_transitions(_src(spark, source_dir, "estado", "estado_servicio"))
+
+
+def incident_delay_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much longer services with each type of incident take than services without any."""
+    return delays.incident_delay_impact(_src(spark, source_dir, "servicio", "estado", "estado_servicio", "novedad", "tipo_novedad"))
+
+
+def courier_utilisation_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each courier's active hours with an open service, by hour of the day."""
+    return delays.courier_utilisation_by_hour(_src(spark, source_dir, "servicio", "estado", "estado_servicio"))
+
+
+def dashboard_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat service table for dashboards, with names instead of keys and the incident count (written as a table)."""
+    src = _src(spark, source_dir, "mensajero", "novedad")
+    return _write_and_read(spark, dashboard.dashboard_services(_wh(spark, source_dir), src.mensajero, src.novedad), "dashboard_services")
+
+
 # -- builders -----------------------------------------------------------------------------
 
 def _build_and_store(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -179,6 +205,16 @@ def _build_and_store(spark: SparkSession, source_dir: str, table: str) -> DataFr
     return out
 
 
+def build_dim_fecha(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the calendar dimension with the days off of the folder's holiday table."""
+    store = WarehouseStore(spark, new_work_path(spark, "warehouse"))
+    run_id = store.begin_run({"job": "build_dim_fecha"})
+    src = _src(spark, source_dir, "holidays")
+    out = store.stage("dim_fecha", refresh.build_dimension("dim_fecha", spark, src, DEFAULT_LOAD_DATE, holidays=src.holidays), run_id)
+    store.publish({"dim_fecha": run_id}, run_id)
+    return out
+
+
 def build_dim_estado(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the status dimension (cleaned lookup plus the unknown member)."""
     return _build_and_store(spark, source_dir, "dim_estado")

@@ -39,7 +39,7 @@ def build_dim_fecha(spark: SparkSession, load_date: dt.date, start: dt.date = ca
     calendar, e.g. for another country.
     """
     days = cal.calendar_spine(spark, start, end)
-    hol = holidays if holidays is not None else cal.holiday_calendar(spark, start.year, end.year)
+    hol = cal.named_holidays(holidays) if holidays is not None else cal.holiday_calendar(spark, start.year, end.year)
     d = F.col("d")
     out = (days.join(F.broadcast(hol.select("d", "holiday")), "d", "left")
            .withColumns(cal.calendar_parts(d))

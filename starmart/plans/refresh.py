@@ -32,11 +32,17 @@ class IntegrityError(RuntimeError):
 
 
 def build_dimension(name: str, spark: SparkSession, src: SourceTables, load_date: dt.date,
-                    start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+                    start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END, holidays: DataFrame | None = None,
+                    six_hour_bands: bool = False, courier_name: str = "username") -> DataFrame:
+    """Build one dimension.
+
+    ``holidays`` replaces the built-in public holidays, ``six_hour_bands`` the two-hour bands of the
+    day, and ``courier_name="full_name"`` names couriers by first and last name.
+    """
     if name == "dim_fecha":
-        return D.build_dim_fecha(spark, load_date, start, end)
+        return D.build_dim_fecha(spark, load_date, start, end, holidays)
     if name == "dim_tiempo":
-        return D.build_dim_tiempo(spark, load_date)
+        return D.build_dim_tiempo(spark, load_date, six_hour_bands)
     if name == "dim_estado":
         return D.build_dim_estado(src.estado, load_date)
     if name == "dim_tipo_novedad":
@@ -44,7 +50,7 @@ def build_dimension(name: str, spark: SparkSession, src: SourceTables, load_date
     if name == "dim_ubicacion":
         return D.build_dim_ubicacion(src.sede, src.cliente, src.ciudad, load_date)
     if name == "dim_mensajero":
-        return D.build_dim_mensajero(src.mensajero, src.ciudad, src.servicio, src.tipo_vehiculo, load_date)
+        return D.build_dim_mensajero(src.mensajero, src.ciudad, src.servicio, src.tipo_vehiculo, load_date, courier_name)
     raise KeyError(name)
 
 

@@ -46,6 +46,12 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 # Tables whose first column is a key (never NULL, never repeated).
 KEYED_SOURCES = [n for n in SOURCE_SCHEMAS if n not in ("estado_servicio", "documento")]
 
+# Tables that only some jobs read: agreed service levels, and days off that replace the built-in holidays.
+AGREEMENT_SCHEMAS: dict[str, T.StructType] = {
+    "sla_limits": _schema("id_cliente bigint, phase string, max_minutes bigint"),
+    "holidays": _schema("d date, holiday string"),
+}
+
 # Warehouse tables: six dimensions and two facts.
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "dim_fecha": _schema(

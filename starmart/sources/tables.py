@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.schemas import SOURCE_SCHEMAS
+from starmart.schemas import AGREEMENT_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -31,7 +31,7 @@ def _check(name: str, found: T.StructType, declared: T.StructType) -> None:
 
 def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table from ``{base_dir}/{name}.{fmt}`` and enforce its schema."""
-    declared = SOURCE_SCHEMAS[name]
+    declared = (SOURCE_SCHEMAS | AGREEMENT_SCHEMAS)[name]
     path = f"{base_dir.rstrip('/')}/{name}.{fmt}"
     try:
         df = spark.read.format(fmt).load(path)
@@ -42,7 +42,7 @@ def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parqu
 
 
 class SourceTables:
-    """The twelve operational tables, read lazily by name."""
+    """Operational tables, by default all twelve, read lazily by name."""
 
     def __init__(self, frames: dict[str, DataFrame]):
         self._frames = dict(frames)
