@@ -9,6 +9,8 @@ from the sources with :data:`DEFAULT_LOAD_DATE` (built once per session).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import clean_text_columns
@@ -22,6 +24,10 @@ from starmart.sources.tables import SourceTables, folder_signature
 from starmart.streaming import jobs as streaming
 
 
+#: Load dates of a scheduled refresh that is given none.
+SCHEDULED_DATES = (dt.date(2025, 12, 31), dt.date(2026, 2, 1), dt.date(2026, 2, 2))
+
+
 def _src(spark: SparkSession, source_dir: str, *names: str) -> SourceTables:
     return SourceTables.from_path(spark, source_dir, names=list(names))
 
@@ -247,48 +253,65 @@ def build_hecho_novedades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- refresh jobs ---------------------------------------------------------------------------
 
-def _fresh_store(spark: SparkSession) -> WarehouseStore:
-    return WarehouseStore(spark, new_work_path(spark, "warehouse"))
+def _store(spark: SparkSession, warehouse_dir: str | None) -> WarehouseStore:
+    return WarehouseStore(spark, warehouse_dir or new_work_path(spark, "warehouse"))
+
+
+def _loaded_store(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> WarehouseStore:
+    """The warehouse kept at ``warehouse_dir``, or else a new one loaded from the sources."""
+    store = _store(spark, warehouse_dir)
+    if warehouse_dir is None:
+        refresh.refresh_full(spark, _src(spark, source_dir), store, DEFAULT_LOAD_DATE, source_id=source_dir)
+    return store
 
 
-def refresh_full(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full reload into a new store: six dimensions, then both facts, key checks, one publish."""
-    return refresh.refresh_full(spark, _src(spark, source_dir), _fresh_store(spark), DEFAULT_LOAD_DATE,
-                                source_id=source_dir)
+def refresh_full(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                 load_date: dt.date = DEFAULT_LOAD_DATE, force: bool = False) -> DataFrame:
+    """Full reload, if one is due: six dimensions, then both facts, key checks, one publish."""
+    return refresh.refresh_full(spark, _src(spark, source_dir), _store(spark, warehouse_dir), load_date, force,
+                                source_id=source_id(spark, source_dir))
 
 
-def refresh_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def scheduled_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                      load_dates: tuple[dt.date, ...] = SCHEDULED_DATES) -> DataFrame:
+    """Run the gated reload on successive dates against one lasting warehouse, and log what each run did."""
+    return refresh.scheduled_refresh(spark, _src(spark, source_dir), _store(spark, warehouse_dir), list(load_dates),
+                                     source_id=source_id(spark, source_dir))
+
+
+def refresh_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                  load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Rebuild the facts of a warehouse whose dimensions were stored by a full refresh."""
-    src, store = _src(spark, source_dir), _fresh_store(spark)
-    refresh.refresh_full(spark, src, store, DEFAULT_LOAD_DATE, force=True, source_id=source_dir)
-    return refresh.refresh_facts(spark, src, store, DEFAULT_LOAD_DATE)
+    return refresh.refresh_facts(spark, _src(spark, source_dir), _loaded_store(spark, source_dir, warehouse_dir), load_date)
 
 
-def refresh_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                       load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Refresh the dimensions of a stored warehouse, keeping their surrogate keys."""
-    src, store = _src(spark, source_dir), _fresh_store(spark)
-    refresh.refresh_full(spark, src, store, DEFAULT_LOAD_DATE, force=True, source_id=source_dir)
-    return refresh.refresh_dimensions(spark, src, store, DEFAULT_LOAD_DATE)
+    return refresh.refresh_dimensions(spark, _src(spark, source_dir), _loaded_store(spark, source_dir, warehouse_dir), load_date)
+
+
+def source_id(spark: SparkSession, source_dir: str) -> str:
+    """What a restart compares, so that it never mixes tables of older and newer sources."""
+    return f"{source_dir} {folder_signature(spark, source_dir)}"
 
 
-def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_restart(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                    load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Finish a stopped full reload (or run one), ending with the tables of an uninterrupted run."""
-    return refresh.refresh_restart(spark, _src(spark, source_dir), _fresh_store(spark), DEFAULT_LOAD_DATE,
-                                   source_id=f"{source_dir} {folder_signature(spark, source_dir)}")
+    return refresh.refresh_restart(spark, _src(spark, source_dir), _store(spark, warehouse_dir), load_date,
+                                   source_id=source_id(spark, source_dir))
 
 
-def freshness_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether a freshly loaded warehouse needs a reload: stored verdict and newer source dates."""
-    src, store = _src(spark, source_dir), _fresh_store(spark)
-    refresh.refresh_full(spark, src, store, DEFAULT_LOAD_DATE, force=True, source_id=source_dir)
-    return refresh.freshness_check(spark, store, src.servicio)
+def freshness_check(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Whether a warehouse (by default a freshly loaded one) needs a reload: stored verdict and newer source dates."""
+    return refresh.freshness_check(spark, _loaded_store(spark, source_dir, warehouse_dir), _src(spark, source_dir, "servicio").servicio)
 
 
-def append_dimension_rows(spark: SparkSession, source_dir: str, table_name: str = "dim_estado") -> DataFrame:
+def append_dimension_rows(spark: SparkSession, source_dir: str, table_name: str = "dim_estado", warehouse_dir: str | None = None,
+                          load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Append freshly built rows of one dimension to a stored warehouse's table, by column name, without deduplication."""
-    src, store = _src(spark, source_dir), _fresh_store(spark)
-    refresh.refresh_full(spark, src, store, DEFAULT_LOAD_DATE, force=True, source_id=source_dir)
-    return refresh.append_dimension_rows(spark, src, store, table_name, DEFAULT_LOAD_DATE)
+    return refresh.append_dimension_rows(spark, _src(spark, source_dir), _loaded_store(spark, source_dir, warehouse_dir), table_name, load_date)
 
 
 # -- warehouse audits ------------------------------------------------------------------------
@@ -317,8 +340,8 @@ def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports ------------------------------------------------------------------------------------
 
 def _report(fn):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(_wh(spark, source_dir))
+    def job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+        return fn(WarehouseStore(spark, warehouse_dir).tables() if warehouse_dir else _wh(spark, source_dir))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job

@@ -116,7 +116,7 @@ def freshness_check(spark: SparkSession, store: WarehouseStore, servicio: DataFr
 
 # -- full refresh and restart ---------------------------------------------------
 
-def _run_params(load_date: dt.date, source_id: str, start: dt.date, end: dt.date) -> dict[str, str]:
+def run_params(load_date: dt.date, source_id: str, start: dt.date, end: dt.date) -> dict[str, str]:
     return {"job": "refresh_full", "load_date": load_date.isoformat(), "sources": source_id,
             "calendar": f"{start.isoformat()}..{end.isoformat()}"}
 
@@ -145,19 +145,28 @@ def refresh_full(spark: SparkSession, src: SourceTables, store: WarehouseStore,
     """Rebuild all six dimensions, then both facts against them, validate, and publish all eight.
 
     Runs only when forced or when :func:`freshness_check` asks for a reload;
-    returns (table_name, rows) after the run.
+    otherwise writes nothing. Returns (table_name, rows) after the run.
     """
     verdict = freshness_check(spark, store, src.servicio, force).first()
     if verdict["reload"]:
-        run_id = store.begin_run(_run_params(load_date, source_id, start, end))
+        run_id = store.begin_run(run_params(load_date, source_id, start, end))
         _full_build(spark, src, store, load_date, run_id, start, end, resume=False)
-    else:
-        # a reload publishes all eight; without one, still make sure every table exists
-        store.create_missing(WAREHOUSE_SCHEMAS)
     tables = store.tables()
     return counts_frame(spark, row_counts(tables, [t for t in WAREHOUSE_TABLES if t in tables]))
 
 
+def scheduled_refresh(spark: SparkSession, src: SourceTables, store: WarehouseStore, load_dates: list[dt.date],
+                      source_id: str = "") -> DataFrame:
+    """Run the gated full refresh once for each load date on the same warehouse; one log row per run."""
+    log = []
+    for run, load_date in enumerate(load_dates, 1):
+        before = store.current()
+        counts = {r["table_name"]: r["rows"] for r in refresh_full(spark, src, store, load_date, source_id=source_id).collect()}
+        last_saved = store.read("hecho_servicios").agg(F.max("saved")).first()[0]
+        log.append((run, load_date, store.current() != before, last_saved, counts["hecho_servicios"], counts["hecho_novedades"]))
+    return spark.createDataFrame(log, "run int, load_date date, reloaded boolean, last_saved date, services bigint, incidents bigint")
+
+
 def refresh_restart(spark: SparkSession, src: SourceTables, store: WarehouseStore, load_date: dt.date,
                     source_id: str = "", start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     """Finish a full reload that stopped part-way.
@@ -167,7 +176,7 @@ def refresh_restart(spark: SparkSession, src: SourceTables, store: WarehouseStor
     is validated and published exactly like an uninterrupted run. Without a
     stopped run this is a forced full reload.
     """
-    params = _run_params(load_date, source_id, start, end)
+    params = run_params(load_date, source_id, start, end)
     run_id = store.unpublished_run(params)
     resume = run_id is not None
     if run_id is None:

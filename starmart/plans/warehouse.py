@@ -31,7 +31,7 @@ def load_warehouse(store: WarehouseStore) -> dict[str, DataFrame]:
 def warehouse_from_sources(spark: SparkSession, source_dir: str,
                            load_date: dt.date = DEFAULT_LOAD_DATE) -> dict[str, DataFrame]:
     """The warehouse built from ``source_dir`` with ``load_date`` (built once per session)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir) if "://" not in source_dir else source_dir,
+    key = (spark.sparkContext.applicationId, source_dir if ":" in source_dir else os.path.abspath(source_dir),
            load_date, folder_signature(spark, source_dir))
     base = _BUILT.get(key)
     if base is None:

@@ -127,16 +127,6 @@ class WarehouseStore:
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read_version(t, v) for t, v in self.current().items()}
 
-    def create_missing(self, schemas: dict, run_id: str | None = None) -> list[str]:
-        """Publish an empty, typed version of every table that has none yet; returns their names."""
-        missing = [t for t in schemas if not self.has(t)]
-        if missing:
-            run_id = run_id or new_run_id()
-            for t in missing:
-                self.stage(t, self.spark.createDataFrame([], schemas[t]), run_id)
-            self.publish({t: run_id for t in missing}, run_id)
-        return missing
-
     def truncate(self, schemas: dict, run_id: str | None = None) -> None:
         """Publish empty versions of the given tables in one manifest (all emptied at once)."""
         run_id = run_id or new_run_id()

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from starmart.schemas import AGREEMENT_SCHEMAS, SOURCE_SCHEMAS
 
+#: Sources that start so are databases of the session's catalog, not folders.
+CATALOG = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """A source table does not match its declared schema."""
@@ -30,11 +33,12 @@ def _check(name: str, found: T.StructType, declared: T.StructType) -> None:
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source table from ``{base_dir}/{name}.{fmt}`` and enforce its schema."""
+    """Read one source table from ``{base_dir}/{name}.{fmt}``, or from a database named ``catalog:DATABASE``, and enforce its schema."""
     declared = (SOURCE_SCHEMAS | AGREEMENT_SCHEMAS)[name]
-    path = f"{base_dir.rstrip('/')}/{name}.{fmt}"
+    in_catalog = base_dir.startswith(CATALOG)
+    path = f"{base_dir[len(CATALOG):]}.{name}" if in_catalog else f"{base_dir.rstrip('/')}/{name}.{fmt}"
     try:
-        df = spark.read.format(fmt).load(path)
+        df = spark.table(path) if in_catalog else spark.read.format(fmt).load(path)
     except Exception as exc:  # the table is missing or unreadable
         raise SchemaMismatch(f"{name}: cannot read {path}: {exc}") from exc
     _check(name, df.schema, declared)
@@ -73,7 +77,10 @@ class SourceTables:
 
 
 def folder_signature(spark: SparkSession, source_dir: str) -> str:
-    """A hash of the names, sizes and change times of all files below a folder in any store that Spark reads."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    """A hash of the names, sizes and change times of all source files, in any store that Spark reads."""
+    paths = [source_dir]
+    if source_dir.startswith(CATALOG):
+        paths = sorted({f.rsplit("/", 1)[0] for name in SOURCE_SCHEMAS for f in read_source(spark, source_dir, name).inputFiles()})
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     row = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(F.sum("h"), F.count("h")).first()
     return f"{row[1]}-{row[0]}"

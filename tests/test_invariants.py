@@ -81,7 +81,7 @@ def test_restart_resumes_a_stopped_run(spark, sf0001):
     load = dt.date(2026, 2, 1)
     store = WarehouseStore(spark, new_work_path(spark, "wh"))
     # a run that stopped after staging two dimensions
-    params = refresh._run_params(load, "", refresh.DEFAULT_START, refresh.DEFAULT_END)
+    params = refresh.run_params(load, "", refresh.DEFAULT_START, refresh.DEFAULT_END)
     run_id = store.begin_run(params)
     for name in ("dim_fecha", "dim_estado"):
         store.stage(name, refresh.build_dimension(name, spark, src, load), run_id)
