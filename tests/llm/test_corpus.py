@@ -1,6 +1,7 @@
 """Every operator against a plain statement of its result, over made-up rows with odd ones among them."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -123,6 +124,15 @@ def test_near_duplicates(rows, docs, empty, long_list):
     assert near_dups.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_one_template(spark):
+    # Made up for the test: one form, filled in with 2 to 13 % of own text.
+    rng = random.Random(3)
+    form = [f"w{i}" for i in range(300)]
+    filled = [(d, " ".join(form + [f"own{d}x{i}" for i in range(rng.randint(6, 40))])) for d in range(150)]
+    found = near_dups.near_duplicates(spark.createDataFrame(filled, "doc_id long, text string"), 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.groups(filled, 85)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     assert {tuple(r) for r in near_dups.connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(90, 80)}
