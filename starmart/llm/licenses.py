@@ -1,6 +1,7 @@
 """License notices in documents: exact phrases, and blocks of text that hold most of a notice's words.
 
-The second search is an exact set-similarity join between the text blocks (sentences and lines)
+The second search is an exact set-similarity join between the text blocks (sentences, also those
+wrapped over several lines, and paragraphs without an end mark)
 and a small table of notices. Words are ordered by how many documents hold them. A block that
 holds ``needed`` of a notice's words must hold one of its rarest, so only these words are looked
 up (prefix filter), only blocks with enough words are compared (length filter), and only if
@@ -27,6 +28,10 @@ NOTICES = [
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-nc", "licensed under the creative commons attribution noncommercial license"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
+    # Any version, also the Lesser and Affero ones.
+    ("gpl", "under the terms of the gnu general public license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("all-rights-reserved", "all rights reserved"),
 ]
 CONTAINMENT = 0.8
@@ -76,7 +81,7 @@ def notice_blocks(documents: DataFrame, notices: list[tuple[str, str]] | None =
     # Most documents hold none of the rare words and are done here.
     likely = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         F.col("text").rlike(rf"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])({rare})(?![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"))
-    blocks = likely.select("id", F.explode(F.split("text", r"\n|(?<=[.!?])\s")).alias("block"))
+    blocks = likely.select("id", F.explode(F.split("text", r"\n\s*\n|(?<=[.!?])\s")).alias("block"))
     blocks = blocks.select("id", F.array_distinct(_lower_words(_spaced(F.col("block")))).alias("held"))
     met = blocks.select("id", "held", F.explode("held").alias("word")).join(table, "word").where(
         (F.size("held") >= F.col("needed")) & (F.size("words") - F.col("position") >= F.col("needed")))

@@ -80,6 +80,14 @@ def test_licenses(rows, docs, empty):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(some).collect()} == {1: "gpl-3", 2: ""}
 
 
+def test_license_notices_over_several_lines(spark):
+    some = spark.createDataFrame([
+        (1, "Licensed under the GNU General Public\nLicense version 3"),
+        (2, "# you can modify it under the terms of\n# the GNU General\n# Public License."),
+        (3, "Licensed under the GNU General Public\n\nversion 3")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(some).collect()} == {1: "gpl-3", 2: "gpl", 3: ""}
+
+
 @pytest.mark.parametrize("pass_windows", [1_000_000, 5])
 def test_contamination(spark, rows, docs, empty, pass_windows):
     benchmark = spark.createDataFrame(rows[1], "item_id long, text string")
