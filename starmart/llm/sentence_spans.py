@@ -16,19 +16,21 @@ from starmart.llm.storage import stored
 SPAN = 3
 #: Shorter runs ("Yes. No. Yes.") repeat by chance.
 MIN_CHARS = 40
-#: After a sentence's end mark and white space, or after line breaks; all characters stay.
-_BOUNDARY = r"(?<=[.!?…。][ \t])(?=\S)|(?<=\n)(?!\n)"
+#: Between a sentence's end mark and the blanks behind it, after full-width marks (and a closing quote) without
+#: blanks too, or after line breaks; all characters stay.
+_BOUNDARY = (r"(?<=[.!?…。！？｡])(?=[ \t]+\S)|(?<=[。！？｡])(?![\s。！？｡」』”’）])|(?<=[。！？｡][」』”’）])(?![\s。！？｡」』”’）])"
+             r"|(?<=\n)(?!\n)")
 
 
 def sentences(text: Column) -> Column:
-    """The sentences of a text with the white space behind them; joined, they are the text."""
+    """The sentences of a text with the blanks before and the line breaks behind them; joined, they are the text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), _BOUNDARY), lambda s: s != "")
 
 
 def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN,
                    min_chars: int = MIN_CHARS) -> DataFrame:
     """(id, at, first_id, first_at): runs of sentences that occurred before, and where they did first."""
-    plain = F.transform(sentences(F.lower(text_col)), lambda s: F.regexp_replace(s, r"\s+\z", ""))
+    plain = F.transform(sentences(F.lower(text_col)), lambda s: F.regexp_replace(s, r"\A\s+|\s+\z", ""))
     runs = documents.select(F.col(id_col).alias("id"), plain.alias("s")).where(F.size("s") >= span).select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.size("s") - span),
         lambda i: F.when(sum((F.length(F.get("s", i + k)) for k in range(1, span)), F.length(F.get("s", i))) >= min_chars,
@@ -43,7 +45,7 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
                              min_chars: int = MIN_CHARS) -> DataFrame:
     """All documents and columns with repeated passages cut from the text, plus ``n_sentences`` and ``n_removed``.
 
-    Case and white space at a sentence's end don't matter for a repeat. Ids identify rows. Texts
+    Case and white space around a sentence don't matter for a repeat. Ids identify rows. Texts
     without a repeat stay as they are, null texts too; a text that is one whole repeat becomes
     empty. Existing columns ``n_sentences`` and ``n_removed`` are replaced.
     """

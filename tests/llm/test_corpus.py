@@ -156,6 +156,16 @@ def test_repeated_passages(rows, docs, empty):
     assert sentence_spans.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_without_single_blanks(spark):
+    # Made up for the test: sentences without blanks between them, and with two.
+    wide = "今天的天气非常好我们去公园散步。他说：「明天我们一起去图书馆看书吧。」你觉得这个计划怎么样呢？"
+    double = "The first one is here.  The second one follows it.  A third one ends it."
+    some = spark.createDataFrame([(1, "开头。" + wide), (2, "别的开头。" + wide + "结尾。"), (3, "One.  " + double), (4, "Two.  " + double + "  End.")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_passages(some).collect()}
+    assert found == {1: "开头。" + wide, 2: "别的开头。结尾。", 3: "One.  " + double, 4: "Two.  End."}
+
+
 def test_preferences(spark):
     # Made-up conversations; turn 2 differs, and the second pair has one side only.
     schema = "pair_id long, turn long, role string, text string"
