@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stood in an earlier document; drop documents of which nothing is left."""
     cut = sentence_spans.remove_repeated_passages(docs)
-    return cut.where("n_removed = 0 or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.where("n_removed + n_cut_words = 0 or trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,25 +1,39 @@
-"""Remove passages that repeat across a corpus, sentence by sentence.
+"""Remove passages that repeat across a corpus: first by sentences, then by words.
 
 Every run of ``span`` consecutive sentences is hashed. The hashes of all documents are counted
 together; a run that occurs more than once keeps its first place (smallest document id, then
 smallest position), and the sentences that any other occurrence covers are removed.
+
+Passages in running text hold few whole sentences. In what is left, every window of ``WINDOW``
+words is hashed, and of each ``REACH`` windows in a row the one with the smallest hash is
+compared across the corpus. Two texts that share ``WINDOW + REACH - 1`` words choose the same
+window there. Around windows that were met again, all windows are compared, which gives the
+passage's exact ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrow import text_runs
 from starmart.llm.columns import computed_once
 from starmart.llm.storage import stored
+from starmart.llm.words import SPACE_WORDS, split_words, window_hashes
 
 SPAN = 3
 #: Shorter runs ("Yes. No. Yes.") repeat by chance.
 MIN_CHARS = 40
+#: Every repeated passage of ``WINDOW + REACH - 1`` = 50 words is found, and no shorter one than ``WINDOW``.
+WINDOW, REACH = 40, 11
 #: Between a sentence's end mark and the blanks behind it, after full-width marks (and a closing quote) without
 #: blanks too, or after line breaks; all characters stay.
-_BOUNDARY = (r"(?<=[.!?…。！？｡])(?=[ \t]+\S)|(?<=[。！？｡])(?![\s。！？｡」』”’）])|(?<=[。！？｡][」』”’）])(?![\s。！？｡」』”’）])"
-             r"|(?<=\n)(?!\n)")
+_BOUNDARY = (r"(?<=[\n.!?…。！？｡」』”’）])(?:(?<=[.!?…。！？｡])(?=[ \t]+\S)|(?<=[。！？｡])(?![\s。！？｡」』”’）])|(?<=[。！？｡][」』”’）])(?![\s。！？｡」』”’）])"
+             r"|(?<=\n)(?!\n))")
 
 
 def sentences(text: Column) -> Column:
@@ -30,27 +44,92 @@ def sentences(text: Column) -> Column:
 def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN,
                    min_chars: int = MIN_CHARS) -> DataFrame:
     """(id, at, first_id, first_at): runs of sentences that occurred before, and where they did first."""
-    plain = F.transform(sentences(F.lower(text_col)), lambda s: F.regexp_replace(s, r"\A\s+|\s+\z", ""))
+    plain = F.transform(sentences(F.lower(text_col)), lambda s: F.btrim(s, F.lit(" \t\n\v\f\r")))
     runs = documents.select(F.col(id_col).alias("id"), plain.alias("s")).where(F.size("s") >= span).select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.size("s") - span),
         lambda i: F.when(sum((F.length(F.get("s", i + k)) for k in range(1, span)), F.length(F.get("s", i))) >= min_chars,
                          F.xxhash64(*(F.get("s", i + k) for k in range(span)))))).alias("at", "run")).where("run is not null")
-    runs = stored(runs, "sentence-runs")
+    return _later_places(stored(runs, "sentence-runs"))
+
+
+def _later_places(runs: DataFrame) -> DataFrame:
     first = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1")
     return runs.join(first, "run").where(F.struct("id", "at") != F.col("first")).select(
         "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, at, run) of the chosen windows of (id, text), or of all windows near those in a third column."""
+    for batch in batches:
+        for start, texts in text_runs(batch.column(1)):
+            words = split_words(texts, SPACE_WORDS)
+            hashes, rows, places, runs = window_hashes(words, WINDOW), [], [], []
+            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
+                n = b - a - WINDOW + 1
+                if n < REACH:
+                    continue
+                own = hashes[a:a + n]
+                if batch.num_columns == 3:
+                    near = np.zeros(n, bool)
+                    for at in batch.column(2)[start + i].as_py():
+                        near[max(0, at - REACH + 1):at + REACH] = True
+                    at = np.flatnonzero(near)
+                else:
+                    at = np.unique(np.lib.stride_tricks.sliding_window_view(own, REACH).argmin(axis=1) + np.arange(n - REACH + 1))
+                rows.append(np.full(len(at), start + i))
+                places.append(at)
+                runs.append(own[at])
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places).astype(np.int32)),
+                                                  pa.array(np.concatenate(runs).view(np.int64))], ["id", "at", "run"])
+
+
+def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text, n_cut_words) of (id, text, places): the text without the windows at these places."""
+    for batch in batches:
+        for start, texts in text_runs(batch.column(1)):
+            words, kept, counts, offset = split_words(texts, SPACE_WORDS), [], [], 0
+            for i, text in enumerate(texts.to_pylist()):
+                data, a, b = text.encode(), words.first[i], words.first[i + 1]
+                cut = np.zeros(b - a, bool)
+                for at in batch.column(2)[start + i].as_py():
+                    cut[at:at + WINDOW] = True
+                # A word goes with the white space behind it.
+                edges = np.append(words.starts[a:b] - offset, len(data))
+                parts = [data[:edges[0]]] + [data[edges[k]:edges[k + 1]] for k in np.flatnonzero(~cut)]
+                kept.append(b"".join(parts).decode())
+                counts.append(int(cut.sum()))
+                offset += len(data)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(kept, pa.string()), pa.array(counts, pa.int64())],
+                                             ["id", "text", "n_cut_words"])
+
+
+def cut_repeated_words(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, text, n_cut_words) of the documents with a passage of 50 words or more that occurred before, without it."""
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = f"id {documents.schema[id_col].dataType.simpleString()}"
+    chosen = stored(texts.mapInArrow(_windows, f"{kind}, at int, run long"), "chosen-windows")
+    again = chosen.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    near = chosen.join(again, "run").groupBy("id").agg(F.collect_list("at").alias("places"))
+    windows = stored(texts.join(near, "id").select("id", "text", "places").mapInArrow(_windows, f"{kind}, at int, run long"), "near-windows")
+    # The first place of a text that repeats itself without a break stays whole.
+    later = _later_places(windows).where((F.col("id") != F.col("first_id")) | (F.col("at") >= F.col("first_at") + WINDOW))
+    later = later.groupBy("id").agg(F.collect_list("at").alias("places"))
+    return stored(texts.join(later, "id").select("id", "text", "places").mapInArrow(_without_windows, f"{kind}, text string, n_cut_words long"), "cut-texts")
+
+
 def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN,
                              min_chars: int = MIN_CHARS) -> DataFrame:
-    """All documents and columns with repeated passages cut from the text, plus ``n_sentences`` and ``n_removed``.
+    """All documents and columns with repeated passages cut from the text, plus ``n_sentences``, ``n_removed`` and ``n_cut_words``.
 
     Case and white space around a sentence don't matter for a repeat. Ids identify rows. Texts
     without a repeat stay as they are, null texts too; a text that is one whole repeat becomes
-    empty. Existing columns ``n_sentences`` and ``n_removed`` are replaced.
+    empty. ``n_cut_words`` counts the words that went besides whole sentences. Existing columns of
+    these three names are replaced.
     """
+    documents = documents.drop("n_sentences", "n_removed", "n_cut_words")
     repeats = repeated_spans(documents, id_col, text_col, span, min_chars).groupBy("id").agg(F.collect_set("at").alias("_repeats"))
-    joined = documents.drop("n_sentences", "n_removed").join(repeats.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    joined = documents.join(repeats.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
     parts = sentences(F.col(text_col))
     covered = F.array_distinct(F.flatten(F.transform("_repeats", lambda at: F.sequence(at, at + (span - 1)))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_covered")
@@ -60,4 +139,8 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
         text_col: F.when(hit, F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "")).otherwise(F.col(text_col)),
         "n_sentences": F.size("_parts").cast("long"), "n_removed": F.when(hit, F.size("_covered")).otherwise(0).cast("long"),
     }, drop=("_repeats", "_parts", "_covered"))
-    return found.select(*documents.drop("n_sentences", "n_removed").columns, "n_sentences", "n_removed")
+    found = stored(found, "sentences-cut")
+    cut = cut_repeated_words(found, id_col, text_col).toDF("_id", "_text", "n_cut_words")
+    found = found.join(cut, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, F.coalesce("_text", text_col)).withColumn(
+        "n_cut_words", F.coalesce("n_cut_words", F.lit(0)).cast("long"))
+    return found.select(*documents.columns, "n_sentences", "n_removed", "n_cut_words")

@@ -166,6 +166,16 @@ def test_repeated_passages_without_single_blanks(spark):
     assert found == {1: "开头。" + wide, 2: "别的开头。结尾。", 3: "One.  " + double, 4: "Two.  End."}
 
 
+def test_repeated_passages_in_running_text(spark):
+    # Made up for the test: a passage of 55 words and one sentence end, within other sentences.
+    passage = " ".join(f"p{i}" for i in range(30)) + ". " + " ".join(f"q{i}" for i in range(25))
+    texts = {d: (f"Own{d} é words{d} {passage}", f" and{d} after it.") for d in range(3)}
+    some = spark.createDataFrame([(d, a + b) for d, (a, b) in texts.items()] + [(3, "spam " * 100)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_cut_words) for r in sentence_spans.remove_repeated_passages(some).collect()}
+    assert found == {0: ("".join(texts[0]), 0), 1: ("Own1 é words1 and1 after it.", 55), 2: ("Own2 é words2 and2 after it.", 55),
+                     3: ("spam " * 40, 60)}
+
+
 def test_preferences(spark):
     # Made-up conversations; turn 2 differs, and the second pair has one side only.
     schema = "pair_id long, turn long, role string, text string"
