@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (compression_quality, decontamination, licenses, near_dups, packing, quality_rules,
+from starmart.llm import (compression_quality, decontamination, licenses, merkle, near_dups, packing, quality_rules,
                           sentence_spans, token_counts, token_planes)
 from starmart.session import new_work_path
 
@@ -81,3 +81,19 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies (85 % of shingles in common) that each document belongs to."""
     return near_dups.near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in the corpus's Merkle manifest, and what its proof says of a changed copy.
+
+    In the copy a seventh of the documents have another ``n_chars``; exactly these should fail.
+    """
+    def leaf(n_chars: F.Column) -> F.Column:
+        return merkle.record_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    docs = _table(spark, folder, "documents").withColumn("copy", F.when(changed, leaf(F.col("n_chars") + 1)))
+    proofs = merkle.prove_rows(docs, leaf(F.col("n_chars")), F.col("lang"), F.col("doc_id"), ["doc_id", "copy"])
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path.node", ""), 256).alias("proof_sha256"),
+                         merkle.folded(F.coalesce("copy", "leaf"), F.col("path")).alias("folded_root")).withColumn(
+                             "verified", F.col("folded_root") == F.col("root"))
