@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (compression_quality, decontamination, licenses, merkle, near_dups, packing, quality_rules,
-                          sentence_spans, token_counts, token_planes)
+                          sentence_spans, site_templates, token_counts, token_planes)
 from starmart.session import new_work_path
 
 #: Quality scores from here on count as good.
@@ -97,3 +97,9 @@ def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path.node", ""), 256).alias("proof_sha256"),
                          merkle.folded(F.coalesce("copy", "leaf"), F.col("path")).alias("folded_root")).withColumn(
                              "verified", F.col("folded_root") == F.col("root"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return site_templates.extract_articles(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
