@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (compression_quality, decontamination, licenses, merkle, near_dups, packing, quality_rules,
+from starmart.llm import (compression_quality, decontamination, licenses, merkle, near_dups, packing, phrases, quality_rules,
                           sentence_spans, site_templates, token_counts, token_planes)
 from starmart.session import new_work_path
 
@@ -103,3 +103,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return site_templates.extract_articles(_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language of the corpus."""
+    return phrases.find_collocations(_table(spark, folder, "documents"))
