@@ -10,7 +10,7 @@ probability.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrow import text_runs
 from starmart.llm.labelled import labelled_sample
+from starmart.llm.storage import stored
 
 #: Labelled documents that are fetched to fit the model, at most so many of each label.
 SAMPLE_PER_LABEL = 3000
-#: Labelled texts of more bytes are not fetched for fitting; scoring takes texts of any size.
-SAMPLE_TEXT_BYTES = 200_000
+#: Chunks that a labelled text adds to a dictionary's training set at most, drawn from all over the text.
+CHUNKS_PER_TEXT = 8
 CHUNK_BYTES = 1000
 DICTIONARY_BYTES = 32_768
 
@@ -81,29 +82,47 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_compression_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          label_col: str = "quality", sample_per_label: int = SAMPLE_PER_LABEL) -> CompressionModel:
-    """Fit on at most ``sample_per_label`` documents of each label: half make the dictionaries, half the curve."""
+def _over_texts(rows: DataFrame, text_col: str, kind: str, work: Callable[[str | None], list]) -> list:
+    """``(_label, work(text))`` of every row, computed where the texts are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_runs(batch.column(1)):
+                yield pa.RecordBatch.from_pydict({"label": batch.column(0).slice(at, len(texts)), "found": [work(t) for t in texts.to_pylist()]})
+    return [tuple(r) for r in rows.select("_label", text_col).mapInArrow(run, f"label int, found array<{kind}>").collect()]
+
+
+def fit_compression_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                          sample_per_label: int = SAMPLE_PER_LABEL, chunks_per_text: int = CHUNKS_PER_TEXT) -> CompressionModel:
+    """Fit on at most ``sample_per_label`` documents of each label: half make the dictionaries, half the curve.
+
+    The Spark driver gets ``chunks_per_text`` chunks of a document for the dictionaries, and six
+    numbers from a whole document for the curve. Empty texts are left out.
+    """
     import zstandard
 
-    source = documents.select(id_col, text_col).where(F.octet_length(text_col).between(1, SAMPLE_TEXT_BYTES))
-    sample, counts = labelled_sample(source, labels, sample_per_label, label_col, id_col)
-    rows = sorted((r[0], r[1], r[2]) for r in sample.select(id_col, text_col, "_label").collect())
-    random.Random(0).shuffle(rows)
+    sample, counts = labelled_sample(documents.select(id_col, text_col).where(F.octet_length(text_col) > 0), labels, sample_per_label, label_col, id_col)
+    sample = stored(sample, "labelled-texts")
+    half = F.pmod(F.xxhash64(id_col, F.lit("half")), F.lit(2))
+
+    def drawn(text: str) -> list[bytes]:
+        chunks = _chunks(text)
+        return random.Random(len(text)).sample(chunks, min(chunks_per_text, len(chunks)))
+
+    pieces = sorted(_over_texts(sample.where(half == 0), text_col, "binary", drawn))
     dictionaries = []
     for value in (0, 1):
-        chunks = [c for _, text, label in rows[::2] if label == value for c in _chunks(text)[:50]]
+        chunks = [bytes(c) for label, own in pieces if label == value for c in own]
         random.Random(0).shuffle(chunks)
         try:
-            dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, chunks[:10_000]).as_bytes())
+            dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, chunks).as_bytes())
         except zstandard.ZstdError:  # too little text to choose from: take all of it
             dictionaries.append((b"".join(chunks)[-DICTIONARY_BYTES:] or b"\n").rjust(8, b"\n"))
     model = CompressionModel(tuple(dictionaries), np.zeros(6))
-    known = rows[1::2]
-    if {label for _, _, label in known} == {0, 1}:
-        y = np.array([label for _, _, label in known], float)
+    known = sorted(_over_texts(sample.where(half == 1), text_col, "double", lambda text: model.features(text).tolist()))
+    if {label for label, _ in known} == {0, 1}:
+        y = np.array([label for label, _ in known], float)
         share = np.where(y == 1, counts[1] / y.sum(), counts[0] / (1 - y).sum())
-        model.weights = _fit_curve(np.stack([model.features(t) for _, t, _ in known]), y, share * len(y) / sum(counts.values()))
+        model.weights = _fit_curve(np.array([features for _, features in known]), y, share * len(y) / sum(counts.values()))
     else:  # one label, or none: nothing tells texts apart
         model.weights[0] = {(): 0.0, (0,): -5.0, (1,): 5.0}[tuple(sorted(counts))[:1] if len(counts) == 1 else ()]
     return model

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import lists, text_runs
+from starmart.llm.storage import stored
 from starmart.llm.words import PLAIN_WORDS, Words, mix, split_words
 
 WINDOW = 10
@@ -121,8 +122,8 @@ def _scan(searches):
                 named = [sorted(items.get(i, ())) for i in range(len(texts))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), pa.array(np.diff(words.first), pa.int64()),
-                     lists(hit - words.first[row], np.bincount(row, minlength=len(texts)), pa.int64()), pa.array(named, pa.list_(pa.string()))],
-                    ["id", "n_words", "hits", "items"])
+                     lists(hit - words.first[row], np.bincount(row, minlength=len(texts)), pa.int64()), pa.array(named, pa.list_(pa.string())), batch.column(2).slice(at, len(texts))],
+                    ["id", "n_words", "hits", "items", "content"])
     return run
 
 
@@ -144,19 +145,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
     Words are runs of letters and digits, A-Z lower-cased. A null or empty text has no words; a
     null item text is no pattern and a null item id counts as an empty one. An empty benchmark
-    hits nothing. Repeated rows stay, unless the benchmark takes several passes: then the rows of one
-    id give one row. Other columns are ignored.
+    hits nothing. Repeated rows stay as often as they occur. Other columns are ignored.
+
+    Each pass is written before the next begins, so memory holds the tables of one pass only.
     """
     spark = documents.sparkSession
     kind = documents.schema[id_col].dataType.simpleString()
-    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {kind}, n_words long, hits array<long>, items array<string>"
-    passes = [source.mapInArrow(_scan(spark.sparkContext.broadcast(build_searches(items, window))), schema)
-              for items in _passes(benchmark, item_col, text_col, pass_windows)]
+    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("content"))
+    schema = f"id {kind}, n_words long, hits array<long>, items array<string>, content long"
+    passes = []
+    for items in _passes(benchmark, item_col, text_col, pass_windows):
+        searches = spark.sparkContext.broadcast(build_searches(items, window))
+        passes.append(stored(source.mapInArrow(_scan(searches), schema), "benchmark-pass"))
+        searches.destroy()
     found = passes[0]
     if len(passes) > 1:
         for other in passes[1:]:
             found = found.unionAll(other)
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return found.withColumnRenamed("id", id_col)
+        # Rows with the same id and text have the same hits; each is in every pass once.
+        merged = found.groupBy("id", "content").agg(
+            F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), (F.count("*") / len(passes)).cast("int").alias("copies"))
+        found = merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return found.select(F.col("id").alias(id_col), "n_words", "hits", "items")

@@ -128,12 +128,12 @@ class _Run:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in batches:
-        for at, texts in text_runs(batch.column("text"), 8 << 20):
+        for at, texts in text_runs(batch.column("text"), 2 << 20):
             yield _Run(texts, batch.column("lang").slice(at, len(texts)))
 
 
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of words and pairs, summed over some millions of them at a time."""
+    """Counts of the hashes of words and pairs, summed over about three million of them at a time."""
     def summed(keys: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(keys), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "count"])
@@ -141,7 +141,7 @@ def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys = []
     for run in _runs(batches):
         keys += [run.hashes, run.pairs[run.goes_on]]
-        if sum(map(len, keys)) > 6_000_000:
+        if sum(map(len, keys)) > 3_000_000:
             yield summed(keys)
             keys = []
     if keys:
@@ -225,7 +225,7 @@ def shard_automata(docs: DataFrame, bitmap: Broadcast, slots: int, max_words: in
                 counts[lang,] = counts.get((lang,), 0) + words
             for phrase, count in _candidates(run, bitmap.value, slots, max_words):
                 counts[phrase] = counts.get(phrase, 0) + count
-            if len(counts) > 500_000:
+            if len(counts) > 200_000:
                 yield from _batches(_automata(counts))
                 counts = {}
         yield from _batches(_automata(counts))

@@ -95,6 +95,8 @@ def test_contamination(spark, rows, docs, empty, pass_windows):
     want = brute.contamination(*rows)
     assert {r.doc_id: (r.n_words, len(r.hits), len(r["items"])) for r in found} == {d: w[:3] for d, w in want.items()}
     assert any(w[4] for w in want.values())
+    twice = decontamination.find_contamination(docs.unionAll(docs), benchmark, pass_windows=pass_windows)
+    assert sorted(map(str, twice.collect())) == sorted(map(str, found + found))
     assert decontamination.find_contamination(empty, benchmark).count() == 0
     assert decontamination.find_contamination(docs, benchmark.where("false")).where("size(hits) > 0").count() == 0
 
