@@ -206,7 +206,7 @@ def _build_and_store(spark: SparkSession, source_dir: str, table: str) -> DataFr
     else:
         dims = {d: store.stage(d, refresh.build_dimension(d, spark, src, DEFAULT_LOAD_DATE), run_id)
                 for d in ("dim_fecha", "dim_tiempo", "dim_ubicacion", "dim_mensajero", "dim_estado", "dim_tipo_novedad")}
-        out = store.stage(table, refresh.build_fact(table, src, dims, DEFAULT_LOAD_DATE), run_id)
+        out = refresh.stage_fact(store, table, refresh.build_fact(table, src, dims, DEFAULT_LOAD_DATE), dims["dim_fecha"], run_id)
     store.publish({table: run_id}, run_id)
     return out
 
@@ -314,6 +314,25 @@ def append_dimension_rows(spark: SparkSession, source_dir: str, table_name: str
     return refresh.append_dimension_rows(spark, _src(spark, source_dir), _loaded_store(spark, source_dir, warehouse_dir), table_name, load_date)
 
 
+def extend_calendar(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_date: dt.date = DEFAULT_LOAD_DATE,
+                    new_end: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Extend a stored calendar to the end of 2026 and load the services and incidents that had no calendar day before."""
+    return refresh.extend_calendar(spark, _src(spark, source_dir), _loaded_store(spark, source_dir, warehouse_dir), new_end, load_date,
+                                   _src(spark, source_dir, "holidays").holidays)
+
+
+def reload_months(spark: SparkSession, source_dir: str, warehouse_dir: str, months: list[int], load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Reload the given months (as 202506) of both facts after late arrivals; then all services with their status and incidents."""
+    src, store = _src(spark, source_dir), _store(spark, warehouse_dir)
+    refresh.reload_months(spark, src, store, months, load_date)
+    return dashboard.stored_services(store.tables(), src.novedad)
+
+
+def warehouse_cleanup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Free the space of table copies that repeated or stopped loads of this process left in a warehouse."""
+    return refresh.clean_up(spark, _store(spark, warehouse_dir))
+
+
 # -- warehouse audits ------------------------------------------------------------------------
 
 def latest_load(spark: SparkSession, source_dir: str) -> DataFrame:

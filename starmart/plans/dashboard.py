@@ -14,6 +14,21 @@ MEASURES = ["cantidad_paquetes", "tiempo_total_minutos", "tiempo_fase_asignacion
             "tiempo_fase_entrega", "tiempo_fase_cierre"]
 
 
+def _incident_counts(tables: dict[str, DataFrame], novedad: DataFrame) -> DataFrame:
+    """Incident facts of each service."""
+    return (tables["hecho_novedades"].select(F.col("id_novedad").alias("id")).join(novedad.select("id", "servicio_id"), "id")
+            .groupBy(F.col("servicio_id").alias("id_servicio")).agg(F.count(F.lit(1)).alias("incidents")))
+
+
+def stored_services(tables: dict[str, DataFrame], novedad: DataFrame) -> DataFrame:
+    """Each service fact with its date, status, measures, number of incident facts and load date."""
+    days = F.broadcast(tables["dim_fecha"].select("key_dim_fecha", F.col("date").cast("date").alias("fecha")))
+    states = F.broadcast(tables["dim_estado"].select("key_dim_estado", "id_estado"))
+    return (tables["hecho_servicios"].join(days, "key_dim_fecha", "left").join(states, "key_dim_estado", "left")
+            .join(_incident_counts(tables, novedad), "id_servicio", "left")
+            .select("id_servicio", "fecha", "id_estado", *MEASURES, F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"), "saved"))
+
+
 def dashboard_services(tables: dict[str, DataFrame], mensajero: DataFrame, novedad: DataFrame) -> DataFrame:
     """Each service fact with the names behind its keys and the number of its incident facts."""
     days = tables["dim_fecha"].select("key_dim_fecha", F.col("date").cast("date").alias("fecha"))
@@ -23,8 +38,7 @@ def dashboard_services(tables: dict[str, DataFrame], mensajero: DataFrame, noved
                                            "ciudad", "departamento")
     couriers = (tables["dim_mensajero"].select(F.col("key_dim_mensajero").alias("_courier"), "id_mensajero", "tipo_vehiculo")
                 .join(courier_display_names(mensajero), "id_mensajero", "left").withColumn("mensajero", F.coalesce("nombre", F.lit(NA_TEXT))).drop("nombre"))
-    incidents = (tables["hecho_novedades"].select(F.col("id_novedad").alias("id")).join(novedad.select("id", "servicio_id"), "id")
-                 .groupBy(F.col("servicio_id").alias("id_servicio")).agg(F.count(F.lit(1)).alias("incidents")))
+    incidents = _incident_counts(tables, novedad)
 
     fact = tables["hecho_servicios"]
     out = fact.select("id_servicio", *(c for c in fact.columns if c.startswith("key_dim")), *MEASURES, "es_prueba").join(incidents, "id_servicio", "left")

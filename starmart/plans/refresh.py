@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import DEFAULT_END, DEFAULT_START
+from starmart.functions.clock import utc_date
 from starmart.operators.keys import number_rows
 from starmart.plans import dimensions as D
 from starmart.plans import facts as H
 from starmart.plans.audit import key_integrity
 from starmart.schemas import (
-    DIMENSION_NATURAL_KEYS, DIMENSIONS, FACTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, surrogate_key_of,
+    DIMENSION_NATURAL_KEYS, DIMENSIONS, FACT_NATURAL_KEYS, FACTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, surrogate_key_of,
 )
-from starmart.sources.store import WarehouseStore, new_run_id
+from starmart.sources.store import MONTH, WarehouseStore, new_run_id
 from starmart.session import checkpoint_dir
 from starmart.sources.tables import SourceTables
 
@@ -62,6 +63,22 @@ def build_fact(name: str, src: SourceTables, dims: dict[str, DataFrame], load_da
     raise KeyError(name)
 
 
+def _month(day: F.Column) -> F.Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def stage_fact(store: WarehouseStore, name: str, fact: DataFrame, dim_fecha: DataFrame, run_id: str) -> DataFrame:
+    """Write a fact by calendar month, so that later loads can replace single months."""
+    # One row for each day of the calendar.
+    months = F.broadcast(dim_fecha.select("key_dim_fecha", _month(F.col("date")).alias(MONTH)))
+    return store.stage(name, fact.join(months, "key_dim_fecha", "left").select(*fact.columns, F.coalesce(MONTH, F.lit(0)).alias(MONTH)), run_id)
+
+
+def stored_dimensions(store: WarehouseStore) -> dict[str, DataFrame]:
+    """The stored dimensions as facts refer to them: one row for each member, also after appends."""
+    return {d: store.members(d, DIMENSION_NATURAL_KEYS[d], surrogate_key_of(d)) for d in DIMENSIONS}
+
+
 def row_counts(tables: dict[str, DataFrame], names: list[str] | None = None) -> list[tuple[str, int]]:
     """Row counts of several tables, computed in one job."""
     names = names or list(tables)
@@ -133,7 +150,7 @@ def _full_build(spark: SparkSession, src: SourceTables, store: WarehouseStore, l
         if resume and store.is_complete(name, run_id):
             staged[name] = store.read_version(name, run_id)
         else:
-            staged[name] = store.stage(name, build_fact(name, src, staged, load_date), run_id)
+            staged[name] = stage_fact(store, name, build_fact(name, src, staged, load_date), staged["dim_fecha"], run_id)
     _check_integrity(staged)
     store.publish({t: run_id for t in WAREHOUSE_TABLES}, run_id)
     return staged
@@ -149,8 +166,8 @@ def refresh_full(spark: SparkSession, src: SourceTables, store: WarehouseStore,
     """
     verdict = freshness_check(spark, store, src.servicio, force).first()
     if verdict["reload"]:
-        run_id = store.begin_run(run_params(load_date, source_id, start, end))
-        _full_build(spark, src, store, load_date, run_id, start, end, resume=False)
+        with store.running(store.begin_run(run_params(load_date, source_id, start, end))) as run_id:
+            _full_build(spark, src, store, load_date, run_id, start, end, resume=False)
     tables = store.tables()
     return counts_frame(spark, row_counts(tables, [t for t in WAREHOUSE_TABLES if t in tables]))
 
@@ -174,14 +191,17 @@ def refresh_restart(spark: SparkSession, src: SourceTables, store: WarehouseStor
     The stopped run (same parameters, never published) is resumed: its
     committed table versions are reused, the rest are rebuilt, and the result
     is validated and published exactly like an uninterrupted run. Without a
-    stopped run this is a forced full reload.
+    stopped run this is a forced full reload. What other stopped runs of this
+    process have left is removed.
     """
     params = run_params(load_date, source_id, start, end)
     run_id = store.unpublished_run(params)
     resume = run_id is not None
     if run_id is None:
         run_id = store.begin_run(params)
-    _full_build(spark, src, store, load_date, run_id, start, end, resume=resume)
+    with store.running(run_id):
+        _full_build(spark, src, store, load_date, run_id, start, end, resume=resume)
+    store.clean_up(superseded=False)
     tables = store.tables()
     return counts_frame(spark, row_counts(tables, WAREHOUSE_TABLES))
 
@@ -190,16 +210,43 @@ def refresh_restart(spark: SparkSession, src: SourceTables, store: WarehouseStor
 
 def refresh_facts(spark: SparkSession, src: SourceTables, store: WarehouseStore, load_date: dt.date) -> DataFrame:
     """Rebuild both facts against the stored dimensions and their surrogate keys."""
-    dims = {d: store.read(d) for d in DIMENSIONS}
-    run_id = new_run_id()
-    staged = dict(dims)
-    for name in FACTS:
-        staged[name] = store.stage(name, build_fact(name, src, dims, load_date), run_id)
-    _check_integrity(staged)
-    store.publish({f: run_id for f in FACTS}, run_id)
+    with store.running(new_run_id()) as run_id:
+        staged = _staged_facts(src, store, stored_dimensions(store), load_date, run_id)
+        store.publish({f: run_id for f in FACTS}, run_id)
     return counts_frame(spark, row_counts(staged, FACTS))
 
 
+def _staged_facts(src: SourceTables, store: WarehouseStore, dims: dict[str, DataFrame], load_date: dt.date, run_id: str) -> dict[str, DataFrame]:
+    staged = dims | {f: stage_fact(store, f, build_fact(f, src, dims, load_date), dims["dim_fecha"], run_id) for f in FACTS}
+    _check_integrity(staged)
+    return staged
+
+
+def extend_calendar(spark: SparkSession, src: SourceTables, store: WarehouseStore, new_end: dt.date, load_date: dt.date,
+                    holidays: DataFrame | None = None) -> DataFrame:
+    """Add the days after the stored calendar up to ``new_end``, and the facts that had no calendar day before.
+
+    Stored days stay as they are and new ones get the next keys. Calendar and facts are published
+    together. If no day is missing, nothing is written. Returns rows before and after and the last
+    calendar date of the three tables.
+    """
+    tables = ["dim_fecha", *FACTS]
+    before = dict(row_counts({t: store.read(t) for t in tables}))
+    last = store.read("dim_fecha").agg(F.to_date(F.max("date")), F.max("key_dim_fecha")).first()
+    if last[0] < new_end:
+        with store.running(new_run_id()) as run_id:
+            days = build_dimension("dim_fecha", spark, src, load_date, last[0] + dt.timedelta(1), new_end, holidays)
+            days = store.stage("dim_fecha", days.withColumn("key_dim_fecha", F.col("key_dim_fecha") + last[1]), run_id)
+            dims = stored_dimensions(store)
+            _staged_facts(src, store, dims | {"dim_fecha": dims["dim_fecha"].unionByName(days)}, load_date, run_id)
+            store.publish({t: run_id for t in tables}, run_id, added=["dim_fecha"])
+    calendar = store.read("dim_fecha").select("key_dim_fecha", F.to_date("date").alias("day"))
+    rows = [store.read(t).select("key_dim_fecha").join(F.broadcast(calendar), "key_dim_fecha", "left").agg(
+        F.count("*").alias("rows_after"), F.max("day").alias("last_date")).select(
+            F.lit(t).alias("table_name"), F.lit(before[t]).cast("long").alias("rows_before"), "rows_after", "last_date") for t in tables]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def rekey_dimension(fresh_rows: DataFrame, stored: DataFrame, natural: str, key: str,
                     used_keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New dimension content that keeps stored surrogate keys.
@@ -239,7 +286,7 @@ def refresh_dimensions(spark: SparkSession, src: SourceTables, store: WarehouseS
             continue
         used = [f.select(key) for f in facts.values() if key in f.columns]
         used_keys = reduce(lambda a, b: a.unionByName(b), used) if used else fresh.select(key).limit(0)
-        rows, new_members, removed = rekey_dimension(fresh, store.read(name), natural, key, used_keys)
+        rows, new_members, removed = rekey_dimension(fresh, store.members(name, natural, key), natural, key, used_keys)
         staged[name] = store.stage(name, D.conform(rows, name), run_id)
         report.append((name, staged[name].count(), new_members.count(), removed.count()))
     _check_integrity({**staged, **facts})
@@ -261,62 +308,130 @@ def append_dimension_rows(spark: SparkSession, src: SourceTables, store: Warehou
 
 # -- fact merges ----------------------------------------------------------------
 
-def merge_hecho_servicios(stored: DataFrame, rebuilt_rows: DataFrame, load_date: dt.date) -> DataFrame:
-    """Merge a rebuilt service fact (rows without keys) into the stored fact.
+def merge_hecho_servicios(stored: DataFrame, rebuilt_rows: DataFrame, load_date: dt.date, max_key: int) -> DataFrame:
+    """Merge rebuilt service facts (rows without keys) into the stored ones of the same services.
 
     Every service of the rebuild gets one row. Stored services keep their key;
-    new ones get keys above the stored maximum by ascending id. ``saved``
-    stays as stored when nothing else changed, else it becomes ``load_date``.
+    new ones get keys above ``max_key`` by ascending id. ``saved`` stays as
+    stored when nothing else changed, else it becomes ``load_date``.
     """
     key = "key_hecho_servicios"
-    checkpoint_dir(stored.sparkSession)
     compare = [c for c in stored.columns if c not in (key, "id_servicio", "saved")]
     old = stored.select(F.col("id_servicio").alias("_id"), F.col(key).alias("_key"), F.col("saved").alias("_saved"),
                         *[F.col(c).alias(f"_o_{c}") for c in compare])
-    # the rebuild feeds two branches below; fix it once instead of computing it twice
-    joined = rebuilt_rows.drop(key).join(old, F.col("id_servicio") == F.col("_id"), "left").checkpoint(eager=True)
+    joined = rebuilt_rows.drop(key).join(old, F.col("id_servicio") == F.col("_id"), "left").checkpoint(eager=True)  # read by two branches below
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in compare])
     joined = joined.withColumn("saved", F.when(F.col("_key").isNotNull() & same, F.col("_saved")).otherwise(F.lit(load_date)))
     existing = joined.where(F.col("_key").isNotNull()).withColumn(key, F.col("_key"))
-    max_key = stored.agg(F.max(key)).first()[0] or 0
     new = number_rows(joined.where(F.col("_key").isNull()), "id_servicio", key, start=max_key + 1)
-    cols = stored.columns
-    return existing.select(*cols).unionByName(new.select(*cols))
+    return existing.select(*stored.columns).unionByName(new.select(*stored.columns))
 
 
-def merge_hecho_novedades(stored: DataFrame, rebuilt_rows: DataFrame, load_date: dt.date) -> DataFrame:
-    """Merge incidents into the stored incident fact, keeping the burst cap across the boundary.
+def merge_hecho_novedades(stored: DataFrame, rebuilt_rows: DataFrame, load_date: dt.date, max_key: int) -> DataFrame:
+    """Merge rebuilt incident facts into the stored ones of the same service-days, keeping the burst cap.
 
     The result holds exactly the incidents of the rebuild: stored rows that a
-    late, lower id displaced are deleted; kept stored rows keep all columns;
-    added rows get keys above the stored maximum by ascending id.
+    late, lower id displaced are gone; kept stored rows keep all columns;
+    added rows get keys above ``max_key`` by ascending id.
     """
     key = "key_hecho_novedades"
-    checkpoint_dir(stored.sparkSession)
-    rebuilt_rows = rebuilt_rows.checkpoint(eager=True)  # read by two branches below
-    ids = rebuilt_rows.select(F.col("id_novedad").alias("_id"))
-    kept = stored.join(ids, F.col("id_novedad") == F.col("_id"), "left_semi")
-    added_rows = rebuilt_rows.drop(key).join(stored.select(F.col("id_novedad").alias("_sid")),
-                                             F.col("id_novedad") == F.col("_sid"), "left_anti")
-    max_key = stored.agg(F.max(key)).first()[0] or 0
+    kept = stored.join(rebuilt_rows.select("id_novedad"), "id_novedad", "left_semi")
+    added_rows = rebuilt_rows.drop(key).join(stored.select("id_novedad"), "id_novedad", "left_anti")
     added = number_rows(added_rows.withColumn("saved", F.lit(load_date)), "id_novedad", key, start=max_key + 1)
-    cols = stored.columns
-    return kept.select(*cols).unionByName(added.select(*cols))
+    return kept.select(*stored.columns).unionByName(added.select(*stored.columns))
+
+
+def _of_services(src: SourceTables, ids: DataFrame) -> SourceTables:
+    """The services with the given ids (column ``id_servicio``), their status history and documents."""
+    return src.replace(servicio=src.servicio.join(ids, F.col("id") == F.col("id_servicio"), "left_semi"),
+                       estado_servicio=src.estado_servicio.join(ids, F.col("servicio_id") == F.col("id_servicio"), "left_semi"),
+                       documento=src.documento.join(ids, F.col("servicio_id") == F.col("id_servicio"), "left_semi"))
+
 
+def _of_incidents(src: SourceTables, novedad: DataFrame) -> SourceTables:
+    """Some incidents and the services that they belong to."""
+    ids = novedad.select(F.col("servicio_id").alias("id_servicio")).distinct()
+    return src.replace(novedad=novedad, servicio=src.servicio.join(ids, F.col("id") == F.col("id_servicio"), "left_semi"))
 
-def upsert_fact(spark: SparkSession, src: SourceTables, store: WarehouseStore, fact: str,
-                load_date: dt.date) -> DataFrame:
-    """Merge the current sources into a stored fact and publish the merged version."""
-    dims = {d: store.read(d) for d in DIMENSIONS}
-    stored = store.read(fact)
+
+def _affected(src: SourceTables, arrived: SourceTables, fact: str) -> tuple[SourceTables, DataFrame]:
+    """What of the sources decides the facts that arrived rows can change, and the ids of these facts."""
     if fact == "hecho_servicios":
-        merged = merge_hecho_servicios(stored, H.hecho_servicios_rows(src, dims, load_date), load_date)
-    else:
-        merged = merge_hecho_novedades(stored, H.hecho_novedades_rows(src, dims, load_date), load_date)
-    run_id = new_run_id()
-    staged = store.stage(fact, D.conform(merged, fact), run_id)
-    store.publish({fact: run_id}, run_id)
-    return staged
+        parts = [arrived.servicio.select(F.col("id").alias("id_servicio")), arrived.estado_servicio.select(F.col("servicio_id").alias("id_servicio")),
+                 arrived.documento.select(F.col("servicio_id").alias("id_servicio"))]
+        ids = reduce(DataFrame.unionByName, parts).distinct().checkpoint(eager=True)
+        return _of_services(src, ids), ids
+    # The cap counts the incidents of a service and day, so all of them are looked at again.
+    days = arrived.novedad.select(F.col("servicio_id").alias("_s"), utc_date("fecha_novedad").alias("_d")).distinct()
+    same_day = (F.col("servicio_id") == F.col("_s")) & (utc_date("fecha_novedad") == F.col("_d"))
+    novedad = src.novedad.join(days, same_day, "left_semi").checkpoint(eager=True)
+    return _of_incidents(src, novedad), novedad.select(F.col("id").alias("id_novedad"))
+
+
+def _months_of(facts: DataFrame, dim_fecha: DataFrame) -> set[int]:
+    days = facts.select("key_dim_fecha").distinct()  # at most the days of the calendar
+    return {r[0] for r in days.join(dim_fecha, "key_dim_fecha").select(_month(F.col("date"))).distinct().collect()}
+
+
+def upsert_fact(spark: SparkSession, src: SourceTables, store: WarehouseStore, fact: str, load_date: dt.date,
+                arrived: SourceTables | None = None) -> DataFrame:
+    """Merge the current sources into a stored fact and publish the merged months.
+
+    ``arrived`` holds the source rows that came since the last load (services, status rows and
+    documents, or incidents). Only facts that these can change are built again, and only their
+    months are written; without it, all are. The result equals a full rebuild but for keys and
+    ``saved``.
+    """
+    checkpoint_dir(spark)
+    dims, stored, natural = stored_dimensions(store), store.read(fact), FACT_NATURAL_KEYS[fact]
+    part, affected = (src, None) if arrived is None else _affected(src, arrived, fact)
+    build, merge = {"hecho_servicios": (H.hecho_servicios_rows, merge_hecho_servicios),
+                    "hecho_novedades": (H.hecho_novedades_rows, merge_hecho_novedades)}[fact]
+    rows = build(part, dims, load_date).checkpoint(eager=True)
+    known = stored if affected is None else stored.join(affected, natural, "left_semi")
+    months = _months_of(rows, dims["dim_fecha"]) | _months_of(known, dims["dim_fecha"])
+    if months:
+        merged = merge(known, rows, load_date, stored.agg(F.max(surrogate_key_of(fact))).first()[0] or 0)
+        if affected is not None:
+            merged = merged.unionByName(store.read(fact, months).join(affected, natural, "left_anti"))
+        with store.running(new_run_id()) as run_id:
+            stage_fact(store, fact, D.conform(merged, fact), dims["dim_fecha"], run_id)
+            store.publish({fact: run_id}, run_id, months=months)
+    return store.read(fact)
+
+
+def reload_months(spark: SparkSession, src: SourceTables, store: WarehouseStore, months: list[int], load_date: dt.date) -> None:
+    """Build both facts of the given months (as 202506) again from all source rows; leave all other months untouched.
+
+    Facts that were stored before keep their keys. Dimensions aren't written.
+    """
+    checkpoint_dir(spark)
+    dims = stored_dimensions(store)
+    services = src.servicio.where(_month(F.col("fecha_solicitud")).isin(months))
+    incidents = src.novedad.where(_month(utc_date("fecha_novedad")).isin(months))
+    of_services = _of_services(src, services.select(F.col("id").alias("id_servicio"))).replace(servicio=services)
+    built = {"hecho_servicios": H.hecho_servicios_rows(of_services, dims, load_date),
+             "hecho_novedades": H.hecho_novedades_rows(_of_incidents(src, incidents), dims, load_date)}
+    with store.running(new_run_id()) as run_id:
+        staged = dict(dims)
+        for fact, rows in built.items():
+            key, natural = surrogate_key_of(fact), FACT_NATURAL_KEYS[fact]
+            rows = rows.drop(key).join(store.read(fact, months).select(natural, key), natural, "left").checkpoint(eager=True)
+            new = number_rows(rows.where(F.col(key).isNull()).drop(key), natural, key, start=(store.read(fact).agg(F.max(key)).first()[0] or 0) + 1)
+            staged[fact] = stage_fact(store, fact, D.conform(rows.where(F.col(key).isNotNull()).unionByName(new), fact), dims["dim_fecha"], run_id)
+        _check_integrity(staged)
+        store.publish({f: run_id for f in FACTS}, run_id, months=months)
+
+
+def clean_up(spark: SparkSession, store: WarehouseStore) -> DataFrame:
+    """Free the space of table copies that this process wrote and that are no longer published.
+
+    One row for each table: rows, latest ``saved`` and bytes freed.
+    """
+    freed = store.clean_up()
+    rows = [df.agg(F.count("*").alias("rows"), F.max("saved").alias("last_saved")).select(
+        F.lit(t).alias("table_name"), "rows", "last_saved", F.lit(freed.get(t, 0)).cast("long").alias("bytes_freed")) for t, df in store.tables().items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def truncate_warehouse(store: WarehouseStore) -> None:
