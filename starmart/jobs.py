@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import clean_text_columns
 from starmart.operators import enrich, incidents, lifecycle
-from starmart.plans import audit, dashboard, delays, forecast, operations, refresh, reports
+from starmart.plans import audit, clients, dashboard, delays, forecast, operations, refresh, reports
 from starmart.plans.warehouse import DEFAULT_LOAD_DATE, warehouse_from_sources
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import new_work_path
@@ -195,6 +195,17 @@ def dashboard_services(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_and_read(spark, dashboard.dashboard_services(_wh(spark, source_dir), src.mensajero, src.novedad), "dashboard_services")
 
 
+def client_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, outcome, delivery time, kept service levels and incidents of each client and month (written as a table)."""
+    src = _src(spark, source_dir, "servicio", "usuario", "sede", "estado", "estado_servicio", "novedad", "sla_limits")
+    return _write_and_read(spark, clients.client_monthly_report(_wh(spark, source_dir), src), "client_monthly_report")
+
+
+def daily_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unfinished services at the end of each day, by status and age (written as a table)."""
+    return _write_and_read(spark, operations.daily_backlog(_src(spark, source_dir, "servicio", "estado", "estado_servicio")), "daily_backlog")
+
+
 # -- builders -----------------------------------------------------------------------------
 
 def _build_and_store(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -206,7 +217,7 @@ def _build_and_store(spark: SparkSession, source_dir: str, table: str) -> DataFr
     else:
         dims = {d: store.stage(d, refresh.build_dimension(d, spark, src, DEFAULT_LOAD_DATE), run_id)
                 for d in ("dim_fecha", "dim_tiempo", "dim_ubicacion", "dim_mensajero", "dim_estado", "dim_tipo_novedad")}
-        out = refresh.stage_fact(store, table, refresh.build_fact(table, src, dims, DEFAULT_LOAD_DATE), dims["dim_fecha"], run_id)
+        out = refresh.build_and_stage_fact(store, table, src, dims, DEFAULT_LOAD_DATE, run_id)
     store.publish({table: run_id}, run_id)
     return out
 
@@ -444,3 +455,8 @@ def delivery_time_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 def demand_forecast_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily service demand per client for the four weeks after the last request date."""
     return forecast.demand_forecast_daily(_wh(spark, source_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, source_dir: str, origin: dt.date = dt.date(2025, 11, 30)) -> DataFrame:
+    """The daily demand forecast of four weeks that it hasn't seen, beside a weekday average and what happened."""
+    return forecast.demand_forecast_backtest(_wh(spark, source_dir), origin)

@@ -99,9 +99,12 @@ def lifecycle_durations(summary: DataFrame, request_t: Column | None = None,
         total = F.coalesce(total, minutes_between_micros(request_t, F.col("ts_cerrado")))
     cols["tiempo_total_minutos"] = total
     out = summary.withColumns(cols)
-    if apply_caps:
-        out = out.withColumns({c: cap(F.col(c), lim) for c, lim in DURATION_CAPS.items()})
-    return out
+    return capped(out) if apply_caps else out
+
+
+def capped(durations: DataFrame) -> DataFrame:
+    """Durations without those beyond their caps."""
+    return durations.withColumns({c: cap(F.col(c), lim) for c, lim in DURATION_CAPS.items()})
 
 
 def service_lifecycle(servicio: DataFrame, estado: DataFrame, estado_servicio: DataFrame,

@@ -13,6 +13,7 @@ from starmart.functions.calendar import DEFAULT_END, DEFAULT_START
 from starmart.operators.incidents import MAX_INCIDENTS_PER_SERVICE_DAY
 from starmart.operators.lifecycle import DURATION_CAPS, history_rows, lifecycle_durations, service_status_summary
 from starmart.operators.quantiles import exact_percentiles
+from starmart.plans.facts import NULLED
 from starmart.schemas import (
     DIMENSION_NATURAL_KEYS, FACT_FOREIGN_KEYS, KEYED_SOURCES, SOURCE_SCHEMAS, WAREHOUSE_TABLES, surrogate_key_of,
 )
@@ -251,10 +252,7 @@ def cleansing_report(src: SourceTables, start=DEFAULT_START, end=DEFAULT_END,
                                    clock_micros("fecha_solicitud", "hora_solicitud").alias("_req"))
     summary = service_status_summary(history_rows(src.estado_servicio, src.estado), as_timestamps=False)
     raw = lifecycle_durations(kept.join(summary, "id_servicio", "left"), F.col("_req"), apply_caps=False)
-    names = {"tiempo_fase_asignacion": "nulled_asignacion", "tiempo_fase_recogida": "nulled_recogida",
-             "tiempo_fase_entrega": "nulled_entrega", "tiempo_fase_cierre": "nulled_cierre",
-             "tiempo_total_minutos": "nulled_total"}
-    nulled = raw.agg(*[F.count_if(F.col(c) > F.lit(DURATION_CAPS[c])).alias(m) for c, m in names.items()])
+    nulled = raw.agg(*[F.count_if(F.col(c) > F.lit(DURATION_CAPS[c])).alias(m) for c, m in NULLED.items()])
     nov = src.novedad
     has_keys = F.col("servicio_id").isNotNull() & F.col("fecha_novedad").isNotNull()
     inc_counts = nov.agg(F.count(F.lit(1)).alias("incidents_in"),
@@ -275,7 +273,7 @@ def cleansing_report(src: SourceTables, start=DEFAULT_START, end=DEFAULT_END,
 
     return _union([
         as_rows(svc_counts, ["services_in", "services_no_keys", "services_out"]),
-        as_rows(nulled, list(names.values())),
+        as_rows(nulled, list(NULLED.values())),
         as_rows(inc_counts, ["incidents_in", "incidents_no_service_or_time"]),
         as_rows(inc_drops, ["incidents_burst", "incidents_no_keys", "incidents_out"]),
     ])

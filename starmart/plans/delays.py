@@ -21,8 +21,8 @@ def phase_limits(sla_limits: DataFrame) -> DataFrame:
     return agreed.groupBy("id_cliente").agg(*(F.min(F.when(F.col("phase") == p, F.col("max_minutes"))).alias(p) for p in PHASE_COLUMNS))
 
 
-def service_phase_sla_breaches(src: SourceTables) -> DataFrame:
-    """Phases that took longer than the limit agreed with the client of the requester's site.
+def limited_phases(src: SourceTables) -> DataFrame:
+    """Phases of services that have a duration, and a limit agreed with the client of the requester's site.
 
     Durations are not capped, so the longest waits count. Limits are looked up once per
     requester, so that services are joined to one table only.
@@ -35,8 +35,12 @@ def service_phase_sla_breaches(src: SourceTables) -> DataFrame:
     summary = service_status_summary(history_rows(src.estado_servicio, src.estado), as_timestamps=False)
     timed = lifecycle_durations(summary, apply_caps=False).select("id_servicio", *PHASE_COLUMNS.values())
     phases = F.array(*(F.struct(F.lit(p).alias("phase"), F.col(c).alias("minutes"), F.col(p).alias("max_minutes")) for p, c in PHASE_COLUMNS.items()))
-    return (limited.join(timed, "id_servicio").select("id_servicio", "id_cliente", F.inline(phases))
-            .where("minutes > max_minutes").select("id_servicio", "phase", "id_cliente", "minutes", "max_minutes"))
+    return limited.join(timed, "id_servicio").select("id_servicio", "id_cliente", F.inline(phases)).where("minutes is not null and max_minutes is not null")
+
+
+def service_phase_sla_breaches(src: SourceTables) -> DataFrame:
+    """Phases that took longer than the limit agreed with the client of the requester's site."""
+    return limited_phases(src).where("minutes > max_minutes").select("id_servicio", "phase", "id_cliente", "minutes", "max_minutes")
 
 
 def status_transitions(src: SourceTables) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -96,30 +97,32 @@ def client_daily_demand(t: Tables) -> DataFrame:
             .groupBy("id_cliente", "fecha").agg(F.sum("services").cast("long").alias("services")))
 
 
-def seasonal_forecast(daily: DataFrame, origin: dt.date, horizon_days: int = 28) -> DataFrame:
-    """Forecast per client and day after ``origin`` from the whole history up to ``origin``.
+def seasonal_forecast(daily: DataFrame, origin: dt.date, horizon_days: int = 28, recent_days: int = 182) -> DataFrame:
+    """Forecast per client and day after ``origin`` from the history up to ``origin``.
 
-    A client's mean demand on that weekday (days without services count as zero) is scaled by how
-    busy the day's month is for all clients together, compared with an average month. Every client
-    with services gets a forecast, however long ago they were. Weekdays and months are counted on
-    the calendar, so zero days need no rows.
+    How busy a day is, is learnt from all clients together over the whole history: its weekday and
+    its month, each against an average day. A client's services of the last ``recent_days`` are then
+    carried on in proportion, so its forecast follows both its present size and the season. Every
+    client with services gets a forecast; it is zero if they are all longer ago.
     """
     history = daily.where(F.col("fecha") <= F.lit(origin))
     first = history.agg(F.min("fecha")).first()[0] or origin
     dates = [first + dt.timedelta(days=k) for k in range((origin - first).days + 1)]
-    weekdays, months = Counter(d.weekday() for d in dates), Counter(d.month for d in dates)
-    by_month = {r["m"]: r["n"] for r in history.groupBy(F.month("fecha").alias("m")).agg(F.sum("services").alias("n")).collect()}
-    mean = sum(by_month.values()) / len(dates)
 
-    future = [origin + dt.timedelta(days=k) for k in range(1, horizon_days + 1)]
-    days = [(d, d.weekday(), by_month.get(d.month, 0) / months[d.month] / mean if months[d.month] and mean else 1.0,
-             max(weekdays[d.weekday()], 1)) for d in future]
-    profile = (history.groupBy("id_cliente", F.weekday("fecha").alias("weekday")).agg(F.sum("services").alias("n"))
-               .groupBy("id_cliente").agg(F.map_from_entries(F.collect_list(F.struct("weekday", "n"))).alias("by_weekday")))
+    def busyness(part: Callable[[dt.date], int], column: F.Column) -> Callable[[dt.date], float]:
+        found = {r[0]: r[1] for r in history.groupBy(column).agg(F.sum("services")).collect()}  # 7 weekdays or 12 months
+        days, mean = Counter(map(part, dates)), sum(found.values()) / len(dates)
+        return lambda day: found.get(part(day), 0) / days[part(day)] / mean if days[part(day)] and mean else 1.0
+
+    weekday, month = busyness(dt.date.weekday, F.weekday("fecha")), busyness(lambda d: d.month, F.month("fecha"))
+    recent = dates[-recent_days:]
+    total = sum(weekday(d) * month(d) for d in recent) or 1.0
+    level = history.groupBy("id_cliente").agg(F.sum(F.when(F.col("fecha") >= F.lit(recent[0]), F.col("services")).otherwise(0)).alias("recent"))
     # The days ahead are a fixed few, so each client's row is repeated for each of them.
-    listed = F.array(*(F.struct(F.lit(d).alias("fecha"), F.lit(w).alias("weekday"), F.lit(s / n).alias("weight")) for d, w, s, n in days))
-    return (profile.select("id_cliente", "by_weekday", F.explode(listed).alias("day"))
-            .select("id_cliente", "day.fecha", (F.coalesce(F.col("by_weekday")[F.col("day.weekday")], F.lit(0)) * F.col("day.weight")).alias("forecast_services")))
+    future = [origin + dt.timedelta(days=k) for k in range(1, horizon_days + 1)]
+    listed = F.array(*(F.struct(F.lit(d).alias("fecha"), F.lit(weekday(d) * month(d) / total).alias("share")) for d in future))
+    return (level.select("id_cliente", "recent", F.explode(listed).alias("day"))
+            .select("id_cliente", "day.fecha", (F.col("recent") * F.col("day.share")).alias("forecast_services")))
 
 
 def demand_forecast_daily(t: Tables, origin: dt.date | None = None, horizon_days: int = 28) -> DataFrame:
@@ -142,3 +145,21 @@ def forecast_backtest(t: Tables, origin: dt.date, horizon_days: int = 28) -> Dat
     return scored.agg(F.avg(F.abs(F.col("forecast_services") - F.col("services"))).alias("mae_forecast"),
                       F.avg(F.abs(F.col("flat") - F.col("services"))).alias("mae_flat_mean"),
                       F.count(F.lit(1)).alias("client_days"))
+
+
+def demand_forecast_backtest(t: Tables, origin: dt.date, weeks: int = 4) -> DataFrame:
+    """Forecast of the ``weeks`` after ``origin`` from what was known then, beside what happened.
+
+    ``baseline`` is the client's mean on that weekday in as many weeks before. Clients without
+    services up to ``origin`` have no rows.
+    """
+    daily, span = client_daily_demand(t), 7 * weeks
+    around = daily.where(F.col("fecha").between(F.lit(origin - dt.timedelta(span - 1)), F.lit(origin + dt.timedelta(span))))
+    actual = around.where(F.col("fecha") > F.lit(origin))
+    weekday = F.weekday("fecha").alias("weekday")
+    recent = around.where(F.col("fecha") <= F.lit(origin)).groupBy("id_cliente", weekday).agg((F.sum("services") / weeks).alias("baseline"))
+    zero = F.lit(0)
+    return (seasonal_forecast(daily, origin, span).withColumn("weekday", weekday).join(actual, ["id_cliente", "fecha"], "left")
+            .join(recent, ["id_cliente", "weekday"], "left")
+            .select("id_cliente", "fecha", F.coalesce("services", zero).cast("long").alias("services"), F.coalesce("baseline", zero).cast("double").alias("baseline"),
+                    F.col("forecast_services").alias("forecast")))

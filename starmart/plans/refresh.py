@@ -19,7 +19,7 @@ from starmart.functions.clock import utc_date
 from starmart.operators.keys import number_rows
 from starmart.plans import dimensions as D
 from starmart.plans import facts as H
-from starmart.plans.audit import key_integrity
+from starmart.plans.audit import cleansing_report, key_integrity
 from starmart.schemas import (
     DIMENSION_NATURAL_KEYS, DIMENSIONS, FACT_NATURAL_KEYS, FACTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, surrogate_key_of,
 )
@@ -55,14 +55,27 @@ def build_dimension(name: str, spark: SparkSession, src: SourceTables, load_date
     raise KeyError(name)
 
 
-def build_fact(name: str, src: SourceTables, dims: dict[str, DataFrame], load_date: dt.date) -> DataFrame:
+def build_fact(name: str, src: SourceTables, dims: dict[str, DataFrame], load_date: dt.date, counts: H.CleansingCounts | None = None) -> DataFrame:
     if name == "hecho_servicios":
-        return H.build_hecho_servicios(src, dims, load_date)
+        return H.build_hecho_servicios(src, dims, load_date, counts)
     if name == "hecho_novedades":
-        return H.build_hecho_novedades(src, dims, load_date)
+        return H.build_hecho_novedades(src, dims, load_date, counts)
     raise KeyError(name)
 
 
+def build_and_stage_fact(store: WarehouseStore, name: str, src: SourceTables, dims: dict[str, DataFrame], load_date: dt.date, run_id: str) -> DataFrame:
+    """Build and write a fact, and note beside the run how many rows were dropped and durations nulled."""
+    counts = H.CleansingCounts()
+    staged = stage_fact(store, name, build_fact(name, src, dims, load_date, counts), dims["dim_fecha"], run_id)
+    rows = counts.rows()
+    if rows is None:
+        first, last = dims["dim_fecha"].agg(F.to_date(F.min("date")), F.to_date(F.max("date"))).first()
+        own = ("services", "nulled") if name == "hecho_servicios" else ("incidents",)
+        rows = [(r["metric"], r["n"]) for r in cleansing_report(src, first, last).collect() if r["metric"].startswith(own)]
+    store.note_cleansing(run_id, name, rows)
+    return staged
+
+
 def _month(day: F.Column) -> F.Column:
     return F.year(day) * 100 + F.month(day)
 
@@ -150,7 +163,7 @@ def _full_build(spark: SparkSession, src: SourceTables, store: WarehouseStore, l
         if resume and store.is_complete(name, run_id):
             staged[name] = store.read_version(name, run_id)
         else:
-            staged[name] = stage_fact(store, name, build_fact(name, src, staged, load_date), staged["dim_fecha"], run_id)
+            staged[name] = build_and_stage_fact(store, name, src, staged, load_date, run_id)
     _check_integrity(staged)
     store.publish({t: run_id for t in WAREHOUSE_TABLES}, run_id)
     return staged
@@ -217,7 +230,7 @@ def refresh_facts(spark: SparkSession, src: SourceTables, store: WarehouseStore,
 
 
 def _staged_facts(src: SourceTables, store: WarehouseStore, dims: dict[str, DataFrame], load_date: dt.date, run_id: str) -> dict[str, DataFrame]:
-    staged = dims | {f: stage_fact(store, f, build_fact(f, src, dims, load_date), dims["dim_fecha"], run_id) for f in FACTS}
+    staged = dims | {f: build_and_stage_fact(store, f, src, dims, load_date, run_id) for f in FACTS}
     _check_integrity(staged)
     return staged
 

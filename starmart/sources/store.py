@@ -6,6 +6,7 @@ Layout under ``base``::
     {table}/run={run_id}/part_month=202506/  the same for a table kept by month
     manifest/run={run_id}/                which parts make up every published table
     runs/run={run_id}/                    parameters of a refresh run (for restarts)
+    cleansing/run={run_id}/               rows dropped and values nulled while a run built its facts
 
 A run writes new parts, validates them and only then writes one manifest that names the parts of
 all tables. Each part and manifest is a Spark write, committed by Spark's output committer, so
@@ -80,6 +81,15 @@ class WarehouseStore:
          .write.mode("overwrite").json(f"{self.base}/runs/run={run_id}"))
         return run_id
 
+    def note_cleansing(self, run_id: str, fact: str, counts: list[tuple[str, int]]) -> None:
+        """Keep what a run dropped or nulled while it built a fact."""
+        (self.spark.createDataFrame(counts, "metric string, n long").coalesce(1)
+         .write.mode("overwrite").json(f"{self.base}/cleansing/run={run_id}/fact={fact}"))
+
+    def cleansing(self, run_id: str) -> DataFrame:
+        """(fact, metric, n) of a run."""
+        return self.spark.read.schema("metric string, n long, fact string").json(f"{self.base}/cleansing/run={run_id}").select("fact", "metric", "n")
+
     def runs(self) -> DataFrame | None:
         if not self._exists(f"{self.base}/runs"):
             return None

@@ -75,11 +75,14 @@ def test_seasonal_forecast_brute_force(spark):
         return {(r.id_cliente, r.fecha): r.forecast_services for r in found}
     got = forecast_of(rows)
     assert len(got) == 4 * 14
+    mean = sum(s for _, _, s in rows) / len(days)
+
+    def busyness(day):
+        weekdays, months = [d for d in days if d.weekday() == day.weekday()], [d for d in days if d.month == day.month]
+        return math.prod(sum(s for _, d, s in rows if d in set(own)) / len(own) / mean for own in (weekdays, months))
+    recent = sum(map(busyness, days[:182]))
     for (client, day), value in got.items():
-        same = [s for c, d, s in rows if c == client and d.weekday() == day.weekday()]
-        month = sum(s for _, d, s in rows if d.month == day.month) / sum(d.month == day.month for d in days)
-        season = month / (sum(s for _, _, s in rows) / len(days))
-        assert math.isclose(value, sum(same) / sum(d.weekday() == day.weekday() for d in days) * season)
+        assert math.isclose(value, sum(s for c, d, s in rows if c == client and d in days[:182]) * busyness(day) / recent)
     assert forecast_of([(1, days[-2], 100), *rows]) != got
 
 

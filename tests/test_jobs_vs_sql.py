@@ -19,7 +19,7 @@ ODD_DATA_JOBS = [
     "busiest_service_logs", "open_services_aging", "reassigned_services", "courier_vehicle_usage",
     "services_by_month", "peak_time_bands", "demand_by_city", "incidents_by_client_courier", "key_integrity",
     "courier_rolling_7day", "client_courier_share", "month_over_month_growth", "holiday_vs_workday_demand",
-    "phase_bottleneck", "top_sites_per_client", "test_row_share",
+    "phase_bottleneck", "top_sites_per_client", "test_row_share", "client_monthly_report", "daily_backlog",
     "build_dim_fecha", "service_phase_sla_breaches", "status_transitions", "incident_delay_impact", "courier_utilisation_by_hour",
 ]
 
