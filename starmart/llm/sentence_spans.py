@@ -52,9 +52,19 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     return _later_places(stored(runs, "sentence-runs"))
 
 
+#: Hashes held by one row in so many are joined in ``SPREAD`` parts; there can't be more of them.
+HOT_SHARE, SPREAD = 400, 32
+
+
 def _later_places(runs: DataFrame) -> DataFrame:
-    first = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1")
-    return runs.join(first, "run").where(F.struct("id", "at") != F.col("first")).select(
+    """All but the first place of every hash that occurs more than once."""
+    first = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1"), "first-places")
+    least = max(runs.count() // HOT_SHARE, 1000)
+    hot = F.col("run").isin([r[0] for r in first.where(F.col("n") >= least).select("run").collect()])
+    part = F.when(hot, F.pmod(F.xxhash64("id", "at"), F.lit(SPREAD))).otherwise(0)
+    parts = F.when(hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    spread = first.withColumn("part", F.explode(parts.cast("array<long>")))
+    return runs.withColumn("part", part.cast("long")).join(spread, ["run", "part"]).where(F.struct("id", "at") != F.col("first")).select(
         "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
 
 
@@ -104,7 +114,7 @@ def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                              ["id", "text", "n_cut_words"])
 
 
-def cut_repeated_words(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeated_words(documents: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """(id, text, n_cut_words) of the documents with a passage of 50 words or more that occurred before, without it."""
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = f"id {documents.schema[id_col].dataType.simpleString()}"
@@ -122,25 +132,25 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
                              min_chars: int = MIN_CHARS) -> DataFrame:
     """All documents and columns with repeated passages cut from the text, plus ``n_sentences``, ``n_removed`` and ``n_cut_words``.
 
-    Case and white space around a sentence don't matter for a repeat. Ids identify rows. Texts
-    without a repeat stay as they are, null texts too; a text that is one whole repeat becomes
-    empty. ``n_cut_words`` counts the words that went besides whole sentences. Existing columns of
-    these three names are replaced.
+    Case and white space around a sentence don't matter for a repeat. Ids identify documents: repeated
+    rows are copies of one, which stay as often as they occur and are treated alike. Texts without a
+    repeat stay as they are, null texts too; a text that is one whole repeat becomes empty.
+    ``n_cut_words`` counts the words that went besides whole sentences. Existing columns of these
+    three names are replaced; all others may have any name.
     """
-    documents = documents.drop("n_sentences", "n_removed", "n_cut_words")
-    repeats = repeated_spans(documents, id_col, text_col, span, min_chars).groupBy("id").agg(F.collect_set("at").alias("_repeats"))
-    joined = documents.join(repeats.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
-    parts = sentences(F.col(text_col))
-    covered = F.array_distinct(F.flatten(F.transform("_repeats", lambda at: F.sequence(at, at + (span - 1)))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_covered")
-    hit = F.col("_repeats").isNotNull()
-    out = joined.withColumn("_parts", parts).withColumn("_covered", covered)
-    found = computed_once(out, {
-        text_col: F.when(hit, F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "")).otherwise(F.col(text_col)),
-        "n_sentences": F.size("_parts").cast("long"), "n_removed": F.when(hit, F.size("_covered")).otherwise(0).cast("long"),
-    }, drop=("_repeats", "_parts", "_covered"))
+    others = [c for c in documents.columns if c not in ("n_sentences", "n_removed", "n_cut_words")]
+    # Under names of their own, columns can't clash with those of the steps below.
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
+    repeats = repeated_spans(documents, id_col, text_col, span, min_chars).groupBy("id").agg(F.collect_set("at").alias("repeats"))
+    covered = F.array_distinct(F.flatten(F.transform("repeats", lambda at: F.sequence(at, at + (span - 1)))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "covered")
+    hit = F.col("repeats").isNotNull()
+    found = computed_once(rows.join(repeats, "id", "left").withColumn("parts", sentences(F.col("text"))).withColumn("covered", covered), {
+        "text": F.when(hit, F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "")).otherwise(F.col("text")),
+        "n_sentences": F.size("parts").cast("long"), "n_removed": F.when(hit, F.size("covered")).otherwise(0).cast("long"),
+    }, drop=("repeats", "parts", "covered"))
     found = stored(found, "sentences-cut")
-    cut = cut_repeated_words(found, id_col, text_col).toDF("_id", "_text", "n_cut_words")
-    found = found.join(cut, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, F.coalesce("_text", text_col)).withColumn(
-        "n_cut_words", F.coalesce("n_cut_words", F.lit(0)).cast("long"))
-    return found.select(*documents.columns, "n_sentences", "n_removed", "n_cut_words")
+    cut = cut_repeated_words(found).withColumnRenamed("text", "cut_text").dropDuplicates(["id"])
+    text = F.coalesce("cut_text", "text")
+    return found.join(cut, "id", "left").select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in others),
+                                                "n_sentences", "n_removed", F.coalesce("n_cut_words", F.lit(0)).cast("long").alias("n_cut_words"))

@@ -158,6 +158,20 @@ def test_repeated_passages(rows, docs, empty):
     assert sentence_spans.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_with_copied_rows_and_any_column_names(spark):
+    # Made up for the test: one passage in many documents, as a hash that is spread over tasks, and rows that occur twice.
+    passage = "Here is the first of them. And there is the second one. Now the third ends it. "
+    texts = {d: f"Own text number {d}. " + passage + f"The end of {d}." for d in range(1200)} | {2000: None, 2001: ""}
+    rows = [(d, t, "i", "t", [d]) for d, t in texts.items()]
+    names = "doc_id long, text string, _id string, id string, parts array<long>"
+    found = sentence_spans.remove_repeated_passages(spark.createDataFrame(rows + rows[:5], names).repartition(7))
+    assert found.columns == ["doc_id", "text", "_id", "id", "parts", "n_sentences", "n_removed", "n_cut_words"]
+    want = {d: t if not d or not t else t.replace(passage, "") for d, t in texts.items()}
+    found = found.collect()
+    assert len(found) == len(rows) + 5 and all(" ".join((r.text or "").split()) == " ".join((want[r.doc_id] or "").split()) for r in found)
+    assert all((r["_id"], r.id, r.parts) == ("i", "t", [r.doc_id]) for r in found)
+
+
 def test_repeated_passages_without_single_blanks(spark):
     # Made up for the test: sentences without blanks between them, and with two.
     wide = "今天的天气非常好我们去公园散步。他说：「明天我们一起去图书馆看书吧。」你觉得这个计划怎么样呢？"
