@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,18 +135,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
 
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the hashes of words and pairs, summed over about three million of them at a time."""
-    def summed(keys: list[np.ndarray]) -> pa.RecordBatch:
+    def summed(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         values, counts = np.unique(np.concatenate(keys), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "count"])
+        for at in range(0, len(values), 50_000):  # small batches take little memory on Spark's side
+            part = slice(at, at + 50_000)
+            yield pa.RecordBatch.from_arrays([pa.array(values[part].view(np.int64)), pa.array(counts[part].astype(np.int64))], names=["key", "count"])
 
     keys = []
     for run in _runs(batches):
         keys += [run.hashes, run.pairs[run.goes_on]]
         if sum(map(len, keys)) > 3_000_000:
-            yield summed(keys)
+            yield from summed(keys)
             keys = []
     if keys:
-        yield summed(keys)
+        yield from summed(keys)
 
 
 def frequent_hashes(docs: DataFrame, min_count: int, slots: int) -> np.ndarray:
@@ -161,6 +164,10 @@ def frequent_hashes(docs: DataFrame, min_count: int, slots: int) -> np.ndarray:
     return bitmap
 
 
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _candidates(run: _Run, bitmap: np.ndarray, slots: int, max_words: int) -> Iterator[tuple[tuple[str, ...], int]]:
     """Phrases of a run that may be frequent, after their language, and their counts in the run."""
     def marked(hashes: np.ndarray) -> np.ndarray:
@@ -170,24 +177,23 @@ def _candidates(run: _Run, bitmap: np.ndarray, slots: int, max_words: int) -> It
     words = run.words
     ends = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
     spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(words.data[_WORDS[words.data]])])
-    spelled = spelled.dictionary_encode()
-    codes, text = spelled.indices.to_numpy().astype(np.int64), spelled.dictionary
-    # Phrases are numbered exactly: one of n words by the numbers of the two of n - 1 words in it.
-    fits, numbers = marked(run.hashes), codes * len(run.langs) + run.lang
+    fits, numbers, found = marked(run.hashes), run.lang.astype(np.int64), [(lang,) for lang in run.langs]
+    spelled = spelled.filter(pa.array(fits)).dictionary_encode()
+    codes, text = np.zeros(len(fits), np.int64), _strings(spelled.dictionary.cast(pa.large_string()))
+    codes[fits] = spelled.indices.to_numpy()
+    # Phrases are numbered exactly: one of n words by that of its first n - 1 words and its last word.
     for size in range(1, max_words + 1):
         if size == 2:
             fits = fits[:-1] & fits[1:] & run.goes_on & marked(run.pairs)
         elif size > 2:
             fits = fits[:-1] & fits[1:]
-        if size > 1:
-            numbers = numbers[:-1] * (numbers.max(initial=0) + 1) + numbers[1:]
         places = np.flatnonzero(fits)
-        _, first, own, counts = np.unique(numbers[places], return_index=True, return_inverse=True, return_counts=True)
+        own = pa.array(numbers[places] * len(text) + codes[places + size - 1]).dictionary_encode()
         numbers = np.zeros(len(fits), np.int64)
-        numbers[places] = own
-        first = places[first]
-        spelling = [text.take(pa.array(codes[first + k])).cast(pa.large_string()).to_pylist() for k in range(size)]
-        yield from zip(zip((run.langs[l] for l in run.lang[first]), *spelling), counts.tolist())
+        numbers[places] = own.indices.to_numpy()
+        before, last = np.divmod(own.dictionary.to_numpy(), max(len(text), 1))
+        found = [(*found[b], text[w]) for b, w in zip(before.tolist(), last.tolist())]
+        yield from zip(found, np.bincount(numbers[places], minlength=len(found)).tolist())
 
 
 def _automata(counts: dict[tuple[str, ...], int]) -> Iterator[tuple[str, str, list[State]]]:
@@ -216,6 +222,19 @@ def _batch(rows: list[tuple[str, str, list[State]]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(heads, pa.string()), states], names=["lang", "head", "states"])
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, list[State]]]:
+    """The automata in batches of (lang, head, states)."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 5000):
+            part = batch.slice(at, 5000)
+            states = part.column("states").flatten()
+            words, following = _strings(states.field("words").flatten()), states.field("next").flatten().to_numpy().tolist()
+            ends = np.cumsum(pc.list_value_length(states.field("words")).to_numpy()).tolist()
+            states = [(count, tuple(words[a:b]), tuple(following[a:b])) for count, a, b in zip(states.field("count").to_numpy().tolist(), [0, *ends], ends)]
+            ends = np.cumsum(pc.list_value_length(part.column("states")).to_numpy()).tolist()
+            yield from zip(_strings(part.column("lang")), _strings(part.column("head")), (states[a:b] for a, b in zip([0, *ends], ends)))
+
+
 def shard_automata(docs: DataFrame, bitmap: Broadcast, slots: int, max_words: int) -> DataFrame:
     """Count automata of what each task reads; that with the empty head counts all words of a language."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,17 +253,11 @@ def shard_automata(docs: DataFrame, bitmap: Broadcast, slots: int, max_words: in
 
 def _united(automata: DataFrame, min_count: int) -> DataFrame:
     """Unite the automata of each head that stand next to each other in a partition."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], list[State]]]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                for row in batch.slice(at, 1000).to_pylist():
-                    yield (row["lang"], row["head"]), [(s["count"], s["words"], s["next"]) for s in row["states"]]
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def heads() -> Iterator[tuple[str, str, list[State]]]:
-            for (lang, head), own in groupby(rows(batches), key=lambda row: row[0]):
+            for (lang, head), own in groupby(_read(batches), key=lambda row: row[:2]):
                 waiting = []
-                for _, states in own:
+                for *_, states in own:
                     waiting.append(states)
                     if len(waiting) == 50:
                         waiting = [unite(waiting, 0)]
@@ -267,12 +280,11 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, slo
     whole = _united(partly.repartitionByRange("lang", "head").sortWithinPartitions("lang", "head"), min_count)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                found = [(row["lang"], (*row["head"].split(" "), *tail) if row["head"] else (), count) for row in batch.slice(at, 1000).to_pylist()
-                         for tail, count in phrases([tuple(s.values()) for s in row["states"]])]
-                yield pa.RecordBatch.from_pydict({"lang": [f[0] for f in found], "phrase": [" ".join(f[1]) for f in found],
-                                                  "size": pa.array([len(f[1]) for f in found], pa.int32()), "count": [f[2] for f in found]})
+        rows = ((lang, (*head.split(" "), *tail) if head else (), count) for lang, head, states in _read(batches) for tail, count in phrases(states))
+        while found := list(islice(rows, 10_000)):
+            langs, words, counts = zip(*found)
+            yield pa.RecordBatch.from_pydict({"lang": langs, "phrase": [" ".join(w) for w in words],
+                                              "size": pa.array(map(len, words), pa.int32()), "count": counts})
     return stored(whole.mapInArrow(spell, "lang string, phrase string, size int, count bigint"), "phrases")
 
 
