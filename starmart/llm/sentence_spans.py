@@ -13,17 +13,20 @@ passage's exact ends.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from starmart.llm.arrow import text_runs
-from starmart.llm.columns import computed_once
 from starmart.llm.storage import stored
-from starmart.llm.words import SPACE_WORDS, split_words, window_hashes
+from starmart.llm.words import SPACE_WORDS, mix, split_words, window_hashes
 
 SPAN = 3
 #: Shorter runs ("Yes. No. Yes.") repeat by chance.
@@ -32,24 +35,58 @@ MIN_CHARS = 40
 WINDOW, REACH = 40, 11
 #: Between a sentence's end mark and the blanks behind it, after full-width marks (and a closing quote) without
 #: blanks too, or after line breaks; all characters stay.
-_BOUNDARY = (r"(?<=[\n.!?…。！？｡」』”’）])(?:(?<=[.!?…。！？｡])(?=[ \t]+\S)|(?<=[。！？｡])(?![\s。！？｡」』”’）])|(?<=[。！？｡][」』”’）])(?![\s。！？｡」』”’）])"
-             r"|(?<=\n)(?!\n))")
+_BOUNDARY = re.compile(r"(?<=[\n.!?…。！？｡」』”’）])(?:(?<=[.!?…。！？｡])(?=[ \t]+\S)|(?<=[。！？｡])(?![\s。！？｡」』”’）])|(?<=[。！？｡][」』”’）])(?![\s。！？｡」』”’）])"
+                       r"|(?<=\n)(?!\n))")
 
 
-def sentences(text: Column) -> Column:
+def sentences(text: str | None) -> list[str]:
     """The sentences of a text with the blanks before and the line breaks behind them; joined, they are the text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), _BOUNDARY), lambda s: s != "")
+    return [s for s in _BOUNDARY.split(text or "") if s]
 
 
 def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN,
                    min_chars: int = MIN_CHARS) -> DataFrame:
     """(id, at, first_id, first_at): runs of sentences that occurred before, and where they did first."""
-    plain = F.transform(sentences(F.lower(text_col)), lambda s: F.btrim(s, F.lit(" \t\n\v\f\r")))
-    runs = documents.select(F.col(id_col).alias("id"), plain.alias("s")).where(F.size("s") >= span).select("id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size("s") - span),
-        lambda i: F.when(sum((F.length(F.get("s", i + k)) for k in range(1, span)), F.length(F.get("s", i))) >= min_chars,
-                         F.xxhash64(*(F.get("s", i + k) for k in range(span)))))).alias("at", "run")).where("run is not null")
-    return _later_places(stored(runs, "sentence-runs"))
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in text_runs(batch.column(1)):
+                plain = [[s.strip(" \t\n\v\f\r") for s in sentences(text and text.lower())] for text in texts.to_pylist()]
+                counts = np.array([len(own) for own in plain])
+                hashes = np.fromiter((xxh3_64_intdigest(s) for own in plain for s in own), np.uint64)
+                sizes = np.concatenate(([0], np.cumsum([len(s) for own in plain for s in own], dtype=np.int64)))
+                # Places of the runs that lie within one text.
+                rows = np.repeat(np.arange(len(counts)), np.maximum(counts - span + 1, 0))
+                at = np.arange(len(rows)) - np.searchsorted(rows, rows)
+                first = (np.cumsum(counts) - counts)[rows] + at
+                long = sizes[first + span] - sizes[first] >= min_chars
+                rows, at, first = rows[long], at[long], first[long]
+                run = np.zeros(len(first), np.uint64)
+                for k in range(span):
+                    run = mix(run + hashes[first + k])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + start)), pa.array(at.astype(np.int32)), pa.array(run.view(np.int64))],
+                                                 ["id", "at", "run"])
+
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _later_places(stored(texts.mapInArrow(runs, f"id {_kind(texts)}, at int, run long"), "sentence-runs"))
+
+
+def _kind(texts: DataFrame) -> str:
+    return texts.schema["id"].dataType.simpleString()
+
+
+def _without_sentences(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """(id, row, text, n_sentences, n_removed) of (id, row, text, repeats): texts without the runs that start at ``repeats``."""
+    for batch in batches:
+        for start, texts in text_runs(batch.column("text")):
+            part, kept, counts, removed = batch.slice(start, len(texts)), [], [], []
+            for text, repeats in zip(texts.to_pylist(), part.column("repeats").to_pylist()):
+                parts = sentences(text)
+                covered = {at + k for at in repeats or () for k in range(span)}
+                kept.append("".join(s for i, s in enumerate(parts) if i not in covered) if covered else text)
+                counts.append(len(parts))
+                removed.append(len(covered))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("row"), pa.array(kept, pa.string()), pa.array(counts, pa.int64()),
+                                              pa.array(removed, pa.int64())], ["id", "row", "text", "n_sentences", "n_removed"])
 
 
 #: Hashes held by one row in so many are joined in ``SPREAD`` parts; there can't be more of them.
@@ -117,7 +154,7 @@ def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def cut_repeated_words(documents: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """(id, text, n_cut_words) of the documents with a passage of 50 words or more that occurred before, without it."""
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = f"id {documents.schema[id_col].dataType.simpleString()}"
+    kind = f"id {_kind(texts)}"
     chosen = stored(texts.mapInArrow(_windows, f"{kind}, at int, run long"), "chosen-windows")
     again = chosen.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
     near = chosen.join(again, "run").groupBy("id").agg(F.collect_list("at").alias("places"))
@@ -138,19 +175,14 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
     ``n_cut_words`` counts the words that went besides whole sentences. Existing columns of these
     three names are replaced; all others may have any name.
     """
-    others = [c for c in documents.columns if c not in ("n_sentences", "n_removed", "n_cut_words")]
-    # Under names of their own, columns can't clash with those of the steps below.
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
+    kept = [c for c in documents.columns if c not in ("n_sentences", "n_removed", "n_cut_words")]
+    # Under names of their own, columns can't clash with those of the steps below. The mark keeps the struct from being empty.
+    row = F.struct(F.lit(True).alias("mark"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(kept) if c != text_col))
+    rows = documents.select(F.col(id_col).alias("id"), row.alias("row"), F.col(text_col).alias("text"))
     repeats = repeated_spans(documents, id_col, text_col, span, min_chars).groupBy("id").agg(F.collect_set("at").alias("repeats"))
-    covered = F.array_distinct(F.flatten(F.transform("repeats", lambda at: F.sequence(at, at + (span - 1)))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "covered")
-    hit = F.col("repeats").isNotNull()
-    found = computed_once(rows.join(repeats, "id", "left").withColumn("parts", sentences(F.col("text"))).withColumn("covered", covered), {
-        "text": F.when(hit, F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "")).otherwise(F.col("text")),
-        "n_sentences": F.size("parts").cast("long"), "n_removed": F.when(hit, F.size("covered")).otherwise(0).cast("long"),
-    }, drop=("repeats", "parts", "covered"))
-    found = stored(found, "sentences-cut")
+    schema = T.StructType(rows.schema.fields + T.StructType.fromDDL("n_sentences long, n_removed long").fields)
+    found = stored(rows.join(repeats, "id", "left").mapInArrow(partial(_without_sentences, span=span), schema), "sentences-cut")
     cut = cut_repeated_words(found).withColumnRenamed("text", "cut_text").dropDuplicates(["id"])
     text = F.coalesce("cut_text", "text")
-    return found.join(cut, "id", "left").select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in others),
+    return found.join(cut, "id", "left").select(*(text.alias(c) if c == text_col else F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(kept)),
                                                 "n_sentences", "n_removed", F.coalesce("n_cut_words", F.lit(0)).cast("long").alias("n_cut_words"))
