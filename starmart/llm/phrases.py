@@ -127,14 +127,14 @@ class _Run:
         self.pairs = mix(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[_Run]:
     for batch in batches:
-        for at, texts in text_runs(batch.column("text"), 2 << 20):
+        for at, texts in text_runs(batch.column("text"), max_bytes):
             yield _Run(texts, batch.column("lang").slice(at, len(texts)))
 
 
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of words and pairs, summed over about three million of them at a time."""
+    """Counts of the hashes of words and pairs, summed over about a million of them at a time."""
     def summed(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         values, counts = np.unique(np.concatenate(keys), return_counts=True)
         for at in range(0, len(values), 50_000):  # small batches take little memory on Spark's side
@@ -142,9 +142,9 @@ def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(values[part].view(np.int64)), pa.array(counts[part].astype(np.int64))], names=["key", "count"])
 
     keys = []
-    for run in _runs(batches):
+    for run in _runs(batches, 1 << 19):
         keys += [run.hashes, run.pairs[run.goes_on]]
-        if sum(map(len, keys)) > 3_000_000:
+        if sum(map(len, keys)) > 1_000_000:
             yield from summed(keys)
             keys = []
     if keys:

@@ -93,18 +93,23 @@ def _without_sentences(batches: Iterator[pa.RecordBatch], span: int) -> Iterator
 HOT_SHARE, SPREAD = 400, 32
 
 
-def _later_places(runs: DataFrame) -> DataFrame:
-    """All but the first place of every hash that occurs more than once."""
+def _repeated(runs: DataFrame) -> DataFrame:
+    """(id, at, first_id, first_at) of all places of every hash that occurs more than once."""
     first = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1"), "first-places")
     least = max(runs.count() // HOT_SHARE, 1000)
     hot = F.col("run").isin([r[0] for r in first.where(F.col("n") >= least).select("run").collect()])
     part = F.when(hot, F.pmod(F.xxhash64("id", "at"), F.lit(SPREAD))).otherwise(0)
     parts = F.when(hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
     spread = first.withColumn("part", F.explode(parts.cast("array<long>")))
-    return runs.withColumn("part", part.cast("long")).join(spread, ["run", "part"]).where(F.struct("id", "at") != F.col("first")).select(
+    return runs.withColumn("part", part.cast("long")).join(spread, ["run", "part"]).select(
         "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
 
 
+def _later_places(runs: DataFrame) -> DataFrame:
+    """All but the first place of every hash that occurs more than once."""
+    return _repeated(runs).where("id != first_id or at != first_at")
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, at, run) of the chosen windows of (id, text), or of all windows near those in a third column."""
     for batch in batches:
@@ -156,8 +161,7 @@ def cut_repeated_words(documents: DataFrame, id_col: str = "id", text_col: str =
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = f"id {_kind(texts)}"
     chosen = stored(texts.mapInArrow(_windows, f"{kind}, at int, run long"), "chosen-windows")
-    again = chosen.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    near = chosen.join(again, "run").groupBy("id").agg(F.collect_list("at").alias("places"))
+    near = _repeated(chosen).groupBy("id").agg(F.collect_list("at").alias("places"))
     windows = stored(texts.join(near, "id").select("id", "text", "places").mapInArrow(_windows, f"{kind}, at int, run long"), "near-windows")
     # The first place of a text that repeats itself without a break stays whole.
     later = _later_places(windows).where((F.col("id") != F.col("first_id")) | (F.col("at") >= F.col("first_at") + WINDOW))
