@@ -423,6 +423,14 @@ def stream_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.current_status_table(spark, f"{base}/out")
 
 
+def stream_overdue_phases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the status history and raise alerts for phases that run longer than agreed with the client."""
+    src = _src(spark, source_dir, "servicio", "usuario", "sede", "estado", "sla_limits")
+    base = new_work_path(spark, "stream-overdue-phases")
+    streaming.run_overdue_phases(spark, _table_glob(source_dir, "estado_servicio"), src.estado, f"{base}/out", f"{base}/checkpoint")
+    return streaming.overdue_phases_table(spark, f"{base}/out", delays.service_limits(src))
+
+
 def stream_incident_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream incidents and maintain counts per UTC hour and incident type."""
     base = new_work_path(spark, "stream-incident-counts")

@@ -21,21 +21,28 @@ def phase_limits(sla_limits: DataFrame) -> DataFrame:
     return agreed.groupBy("id_cliente").agg(*(F.min(F.when(F.col("phase") == p, F.col("max_minutes"))).alias(p) for p in PHASE_COLUMNS))
 
 
-def limited_phases(src: SourceTables) -> DataFrame:
-    """Phases of services that have a duration, and a limit agreed with the client of the requester's site.
+def service_limits(src: SourceTables) -> DataFrame:
+    """Services with the client of their requester's site and its limits, in a column for each phase.
 
-    Durations are not capped, so the longest waits count. Limits are looked up once per
-    requester, so that services are joined to one table only.
+    Limits are looked up once per requester, so that services are joined to one table only.
     """
     requesters = (src.usuario.select(F.col("id").alias("_uid"), "sede_id")
                   .join(src.sede.select("sede_id", F.col("cliente_id").alias("id_cliente")), "sede_id")
                   .join(phase_limits(src.sla_limits), "id_cliente").drop("sede_id"))
     services = src.servicio.where("usuario_id is not null").select(F.col("id").alias("id_servicio"), "usuario_id")
-    limited = left_join_spreading_nulls(services, F.col("usuario_id"), requesters, "_uid", hot=hot_keys(services, "usuario_id")).where("_uid is not null")
+    found = left_join_spreading_nulls(services, F.col("usuario_id"), requesters, "_uid", hot=hot_keys(services, "usuario_id")).where("_uid is not null")
+    return found.select("id_servicio", "id_cliente", *PHASE_COLUMNS)
+
+
+def limited_phases(src: SourceTables) -> DataFrame:
+    """Phases of services that have a duration, and a limit agreed with the client of the requester's site.
+
+    Durations are not capped, so the longest waits count.
+    """
     summary = service_status_summary(history_rows(src.estado_servicio, src.estado), as_timestamps=False)
     timed = lifecycle_durations(summary, apply_caps=False).select("id_servicio", *PHASE_COLUMNS.values())
     phases = F.array(*(F.struct(F.lit(p).alias("phase"), F.col(c).alias("minutes"), F.col(p).alias("max_minutes")) for p, c in PHASE_COLUMNS.items()))
-    return limited.join(timed, "id_servicio").select("id_servicio", "id_cliente", F.inline(phases)).where("minutes is not null and max_minutes is not null")
+    return service_limits(src).join(timed, "id_servicio").select("id_servicio", "id_cliente", F.inline(phases)).where("minutes is not null and max_minutes is not null")
 
 
 def service_phase_sla_breaches(src: SourceTables) -> DataFrame:

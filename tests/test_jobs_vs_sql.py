@@ -21,6 +21,7 @@ ODD_DATA_JOBS = [
     "courier_rolling_7day", "client_courier_share", "month_over_month_growth", "holiday_vs_workday_demand",
     "phase_bottleneck", "top_sites_per_client", "test_row_share", "client_monthly_report", "daily_backlog",
     "build_dim_fecha", "service_phase_sla_breaches", "status_transitions", "incident_delay_impact", "courier_utilisation_by_hour",
+    "stream_overdue_phases", "stream_service_ingest", "stream_incident_counts_hourly",
 ]
 
 
