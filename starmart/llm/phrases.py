@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import text_runs
-from starmart.llm.storage import stored
+from starmart.llm.storage import setting, stored
 from starmart.llm.words import mix, split_words
 
 _CODES = np.arange(256)
@@ -244,7 +244,7 @@ def shard_automata(docs: DataFrame, bitmap: Broadcast, slots: int, max_words: in
                 counts[lang,] = counts.get((lang,), 0) + words
             for phrase, count in _candidates(run, bitmap.value, slots, max_words):
                 counts[phrase] = counts.get(phrase, 0) + count
-            if len(counts) > 200_000:
+            if len(counts) > 100_000:
                 yield from _batches(_automata(counts))
                 counts = {}
         yield from _batches(_automata(counts))
@@ -272,9 +272,11 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, slo
 
     The phrase of size 0 has the number of all words of its language. Occurrences may overlap.
     """
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(frequent_hashes(docs, min_count, slots))
-    shards = stored(shard_automata(docs, bitmap, slots, max_words).withColumn("spread", F.monotonically_increasing_id()), "phrase-shards")
+    docs, spark = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")), docs.sparkSession
+    # Texts go to Python few at a time, as each batch takes its size several times over on the way.
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        bitmap = spark.sparkContext.broadcast(frequent_hashes(docs, min_count, slots))
+        shards = stored(shard_automata(docs, bitmap, slots, max_words).withColumn("spread", F.monotonically_increasing_id()), "phrase-shards")
     # Heads that many shards have are first united in several tasks.
     partly = _united(shards.repartitionByRange("lang", "head", "spread").sortWithinPartitions("lang", "head").drop("spread"), 0)
     whole = _united(partly.repartitionByRange("lang", "head").sortWithinPartitions("lang", "head"), min_count)

@@ -27,9 +27,15 @@ def join_filters(spark: SparkSession) -> Iterator[None]:
     Spark builds a Bloom filter from the small side by itself, but by default only for scans
     of 10 GB and more, and only if the small side has a filter of its own.
     """
-    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    with setting(spark, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0"):
+        yield
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Another value of a session setting for the jobs that run inside the block."""
     before = spark.conf.get(key, None)
-    spark.conf.set(key, "0")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
