@@ -1,9 +1,9 @@
 """Collocations: phrases whose words occur together more often than their parts suggest.
 
 Only frequent phrases matter, and every part of one is frequent too. A first pass over the texts
-counts the hashes of words and pairs, and marks the frequent ones in a bitmap of fixed size. The
-second pass takes the phrases whose pairs are all marked. The bitmap may let rare phrases through,
-more of them in larger corpora, but never holds back a frequent one.
+counts the hashes of words and pairs, and marks the frequent ones in a bitmap of fixed size. Each
+further pass does so for phrases of one more word whose parts are all marked, and the last one takes
+the phrases themselves. The bitmap may let rare phrases through, but never holds back a frequent one.
 
 Each task sorts its phrases and builds count automata from them, one for each head (the first two
 words): acyclic, a state for each way to go on, equal states shared, with the count of each phrase
@@ -13,7 +13,7 @@ are united: their counts add up, and states that stay rare are dropped with all
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from itertools import groupby, islice
 
@@ -124,7 +124,23 @@ class _Run:
         self.goes_on = breaks[self.words.ends[:-1]] == breaks[self.words.starts[1:]]
         edges = self.words.first[1:-1]
         self.goes_on[edges[(edges > 0) & (edges < len(self.hashes))] - 1] = False
-        self.pairs = mix(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
+
+    def fitting(self, bitmap: np.ndarray, slots: int, marked_size: int, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size of phrases from one word on: their hashes, and which of them may be frequent.
+
+        All phrases of up to ``marked_size`` words must be marked in the bitmap.
+        """
+        hashes, fits = self.hashes, np.ones(len(self.hashes), bool)
+        for size in range(1, max_words + 1):
+            if size > 1:
+                hashes = mix(hashes[:-1] * np.uint64(3) + self.hashes[size - 1:])
+                fits = fits[:-1] & fits[1:]
+            if size == 2:
+                fits &= self.goes_on
+            if size <= marked_size:
+                slot = np.mod(hashes.view(np.int64), slots)
+                fits = fits & (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0)
+            yield hashes, fits
 
 
 def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[_Run]:
@@ -133,8 +149,8 @@ def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterat
             yield _Run(texts, batch.column("lang").slice(at, len(texts)))
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of words and pairs, summed over about a million of them at a time."""
+def _hash_counts(batches: Iterator[pa.RecordBatch], size: int = 2, bitmap: np.ndarray | None = None, slots: int = 0) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes of phrases of ``size`` words whose parts are marked, with pairs also of single words, summed over about a million of them at a time."""
     def summed(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         values, counts = np.unique(np.concatenate(keys), return_counts=True)
         for at in range(0, len(values), 50_000):  # small batches take little memory on Spark's side
@@ -143,7 +159,8 @@ def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     keys = []
     for run in _runs(batches, 1 << 19):
-        keys += [run.hashes, run.pairs[run.goes_on]]
+        found = [hashes[fits] for hashes, fits in run.fitting(bitmap, slots, size - 1 if size > 2 else 0, size)]
+        keys += found if size == 2 else found[-1:]
         if sum(map(len, keys)) > 1_000_000:
             yield from summed(keys)
             keys = []
@@ -151,9 +168,18 @@ def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(keys)
 
 
-def frequent_hashes(docs: DataFrame, min_count: int, slots: int) -> np.ndarray:
-    """A bitmap of ``slots`` bits with the slots of all frequent words and pairs set."""
-    counts = docs.mapInArrow(_hash_counts, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+def frequent_hashes(docs: DataFrame, min_count: int, slots: int, marked_size: int) -> np.ndarray:
+    """A bitmap of ``slots`` bits with the slots of all frequent phrases of up to ``marked_size`` words set."""
+    bitmap = _frequent(docs, _hash_counts, min_count, slots)
+    for size in range(3, marked_size + 1):
+        known = docs.sparkSession.sparkContext.broadcast(bitmap)
+        bitmap = bitmap | _frequent(docs, lambda batches: _hash_counts(batches, size, known.value, slots), min_count, slots)
+        known.unpersist()
+    return bitmap
+
+
+def _frequent(docs: DataFrame, hash_counts: Callable, min_count: int, slots: int) -> np.ndarray:
+    counts = docs.mapInArrow(hash_counts, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
     slot = F.pmod("key", F.lit(slots)) + 1  # Spark's bitmaps count from 1
     # At most slots / 8 bytes reach the driver, whatever the size of the corpus.
     parts = counts.where(F.col("count") >= min_count).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
@@ -164,29 +190,27 @@ def frequent_hashes(docs: DataFrame, min_count: int, slots: int) -> np.ndarray:
     return bitmap
 
 
+def _marked_size(max_words: int) -> int:
+    """The longest phrases need no marks, as few have only marked parts."""
+    return max(2, max_words - 1)
+
+
 def _strings(column: pa.Array) -> list[str]:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _candidates(run: _Run, bitmap: np.ndarray, slots: int, max_words: int) -> Iterator[tuple[tuple[str, ...], int]]:
     """Phrases of a run that may be frequent, after their language, and their counts in the run."""
-    def marked(hashes: np.ndarray) -> np.ndarray:
-        slot = np.mod(hashes.view(np.int64), slots)
-        return bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
-
     words = run.words
     ends = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
     spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(words.data[_WORDS[words.data]])])
-    fits, numbers, found = marked(run.hashes), run.lang.astype(np.int64), [(lang,) for lang in run.langs]
+    sizes = [fits for _, fits in run.fitting(bitmap, slots, _marked_size(max_words), max_words)]
+    fits, numbers, found = sizes[0], run.lang.astype(np.int64), [(lang,) for lang in run.langs]
     spelled = spelled.filter(pa.array(fits)).dictionary_encode()
     codes, text = np.zeros(len(fits), np.int64), _strings(spelled.dictionary.cast(pa.large_string()))
     codes[fits] = spelled.indices.to_numpy()
     # Phrases are numbered exactly: one of n words by that of its first n - 1 words and its last word.
-    for size in range(1, max_words + 1):
-        if size == 2:
-            fits = fits[:-1] & fits[1:] & run.goes_on & marked(run.pairs)
-        elif size > 2:
-            fits = fits[:-1] & fits[1:]
+    for size, fits in enumerate(sizes, 1):
         places = np.flatnonzero(fits)
         own = pa.array(numbers[places] * len(text) + codes[places + size - 1]).dictionary_encode()
         numbers = np.zeros(len(fits), np.int64)
@@ -275,7 +299,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, slo
     docs, spark = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")), docs.sparkSession
     # Texts go to Python few at a time, as each batch takes its size several times over on the way.
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
-        bitmap = spark.sparkContext.broadcast(frequent_hashes(docs, min_count, slots))
+        bitmap = spark.sparkContext.broadcast(frequent_hashes(docs, min_count, slots, _marked_size(max_words)))
         shards = stored(shard_automata(docs, bitmap, slots, max_words).withColumn("spread", F.monotonically_increasing_id()), "phrase-shards")
     # Heads that many shards have are first united in several tasks.
     partly = _united(shards.repartitionByRange("lang", "head", "spread").sortWithinPartitions("lang", "head").drop("spread"), 0)
