@@ -11,6 +11,7 @@ from starmart.operators.incidents import incident_burst_cap
 from starmart.operators.keys import attach_key, number_rows, with_unknown_member
 from starmart.operators.lifecycle import service_lifecycle
 from starmart.operators.quantiles import exact_percentiles
+from starmart.plans.audit import duplicate_status_rows
 
 ESTADO = [(i, f"s{i}", None) for i in range(1, 8)]
 
@@ -183,3 +184,15 @@ def test_hot_keys_are_salted_without_changing_results(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duplicate_status_rows_are_counted_after_the_shuffle(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [(1, 1, day, "08:00:00", None)] * 3 + [(1, 1, day, "08:00:00", False), (None, None, None, None, None), (None, None, None, None, None)]
+    found = duplicate_status_rows(spark.createDataFrame(rows, "servicio_id bigint, estado_id bigint, fecha date, hora string, es_prueba boolean"))
+    assert "Aggregate" not in _plan(found).split("Exchange", 1)[1]
+    assert sorted((r.servicio_id or 0, r.copies) for r in found.collect()) == [(0, 2), (1, 3)]
