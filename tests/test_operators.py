@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.enrich import courier_top_vehicle, courier_vehicle_usage
 from starmart.operators.incidents import incident_burst_cap
 from starmart.operators.keys import attach_key, number_rows, with_unknown_member
-from starmart.operators.lifecycle import service_lifecycle
+from starmart.operators.lifecycle import service_lifecycle, service_status_summary
 from starmart.operators.quantiles import exact_percentiles
 from starmart.plans.audit import duplicate_status_rows
 
@@ -190,6 +190,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_status_summary_does_not_sort_the_history(spark):
+    rows = [(1, 2, 10), (1, 2 ** 62, 10), (1, 9, 9), (2, -2 ** 62, -5), (2, -2 ** 63, -5), (3, 7, 253_402_300_799_999_999), (3, 8, 0)]
+    summary = service_status_summary(spark.createDataFrame(rows, "servicio_id bigint, estado_id bigint, t bigint"), as_timestamps=False)
+    assert "SortAggregate" not in _plan(summary)
+    assert {r.id_servicio: (r.id_estado_actual, r.ts_ultimo) for r in summary.collect()} == {
+        1: (2 ** 62, 10), 2: (-2 ** 62, -5), 3: (7, 253_402_300_799_999_999)}
+
+
 def test_duplicate_status_rows_are_counted_after_the_shuffle(spark):
     day = dt.date(2024, 3, 1)
     rows = [(1, 1, day, "08:00:00", None)] * 3 + [(1, 1, day, "08:00:00", False), (None, None, None, None, None), (None, None, None, None, None)]
