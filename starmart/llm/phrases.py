@@ -3,7 +3,7 @@
 Only frequent phrases matter, and every part of one is frequent too. A first pass over the texts
 counts the hashes of words and pairs, and marks the frequent ones in a bitmap of fixed size. Each
 further pass does so for phrases of one more word whose parts are all marked, and the last one takes
-the phrases themselves. The bitmap may let rare phrases through, but never holds back a frequent one.
+the phrases themselves, with the longest ones. The bitmap may let rare phrases through, but never holds back a frequent one.
 
 Each task sorts its phrases and builds count automata from them, one for each head (the first two
 words): acyclic, a state for each way to go on, equal states shared, with the count of each phrase
@@ -13,9 +13,10 @@ are united: their counts add up, and states that stay rare are dropped with all
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow import text_runs
+from starmart.llm.arrow import lists, text_runs
 from starmart.llm.storage import setting, stored
 from starmart.llm.words import mix, split_words
 
@@ -81,6 +82,9 @@ class AutomatonBuilder:
 
 def unite(automata: list[list[State]], min_count: int) -> list[State]:
     """One automaton with the summed counts of all; states below ``min_count`` go, with all behind them."""
+    if all(len(states) == 1 for states in automata):
+        count = sum(states[0][0] for states in automata)
+        return [(count, (), ())] if count >= min_count else []
     out = AutomatonBuilder()
 
     def united(places: list[tuple[list[State], int]]) -> State | None:
@@ -150,7 +154,7 @@ def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterat
 
 
 def _hash_counts(batches: Iterator[pa.RecordBatch], size: int = 2, bitmap: np.ndarray | None = None, slots: int = 0) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of phrases of ``size`` words whose parts are marked, with pairs also of single words, summed over about a million of them at a time."""
+    """Counts of the hashes of phrases of ``size`` words whose parts are marked, with pairs also of single words, summed over some millions of them at a time."""
     def summed(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         values, counts = np.unique(np.concatenate(keys), return_counts=True)
         for at in range(0, len(values), 50_000):  # small batches take little memory on Spark's side
@@ -161,7 +165,7 @@ def _hash_counts(batches: Iterator[pa.RecordBatch], size: int = 2, bitmap: np.nd
     for run in _runs(batches, 1 << 19):
         found = [hashes[fits] for hashes, fits in run.fitting(bitmap, slots, size - 1 if size > 2 else 0, size)]
         keys += found if size == 2 else found[-1:]
-        if sum(map(len, keys)) > 1_000_000:
+        if sum(map(len, keys)) > (1_000_000 if size == 2 else 4_000_000):  # longer phrases with frequent parts repeat more often
             yield from summed(keys)
             keys = []
     if keys:
@@ -191,38 +195,82 @@ def _frequent(docs: DataFrame, hash_counts: Callable, min_count: int, slots: int
 
 
 def _marked_size(max_words: int) -> int:
-    """The longest phrases need no marks, as few have only marked parts."""
-    return max(2, max_words - 1)
+    """The longest phrases need no marks, as few have only marked parts: counting these costs less than one more pass."""
+    return max(2, max_words - 2)
 
 
 def _strings(column: pa.Array) -> list[str]:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
-def _candidates(run: _Run, bitmap: np.ndarray, slots: int, max_words: int) -> Iterator[tuple[tuple[str, ...], int]]:
-    """Phrases of a run that may be frequent, after their language, and their counts in the run."""
-    words = run.words
-    ends = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
-    spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(words.data[_WORDS[words.data]])])
-    sizes = [fits for _, fits in run.fitting(bitmap, slots, _marked_size(max_words), max_words)]
-    fits, numbers, found = sizes[0], run.lang.astype(np.int64), [(lang,) for lang in run.langs]
-    spelled = spelled.filter(pa.array(fits)).dictionary_encode()
-    codes, text = np.zeros(len(fits), np.int64), _strings(spelled.dictionary.cast(pa.large_string()))
-    codes[fits] = spelled.indices.to_numpy()
-    # Phrases are numbered exactly: one of n words by that of its first n - 1 words and its last word.
-    for size, fits in enumerate(sizes, 1):
-        places = np.flatnonzero(fits)
-        own = pa.array(numbers[places] * len(text) + codes[places + size - 1]).dictionary_encode()
-        numbers = np.zeros(len(fits), np.int64)
-        numbers[places] = own.indices.to_numpy()
-        before, last = np.divmod(own.dictionary.to_numpy(), max(len(text), 1))
-        found = [(*found[b], text[w]) for b, w in zip(before.tolist(), last.tolist())]
-        yield from zip(found, np.bincount(numbers[places], minlength=len(found)).tolist())
+class PhraseCounts:
+    """Exact counts of the phrases of many texts, in little memory.
+
+    A phrase is a number below that of its beginning: its key joins the number of all words but
+    the last with the code of the last word. The first "word" of each phrase is its language.
+    """
+
+    def __init__(self) -> None:
+        self._codes: defaultdict[str, int] = defaultdict()
+        self._codes.default_factory = self._codes.__len__  # a new word gets the next code
+        self._keys = self._numbers = np.zeros(0, np.int64)  # keys in order, and the phrase of each
+        self._counts = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def _coded(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
+
+    def _count(self, before: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """Count one phrase for each beginning and last word; returns their numbers."""
+        own = pa.array((before << 32) + codes).dictionary_encode()
+        keys, places = own.dictionary.to_numpy(), own.indices.to_numpy()
+        at = np.searchsorted(self._keys, keys)
+        numbers = np.full(len(keys), -1)
+        known = np.flatnonzero(at < len(self))
+        known = known[self._keys[at[known]] == keys[known]]
+        numbers[known] = self._numbers[at[known]]
+        new = np.flatnonzero(numbers < 0)
+        new = new[np.argsort(keys[new])]
+        numbers[new] = np.arange(len(self), len(self) + len(new))
+        self._keys, self._numbers = np.insert(self._keys, at[new], keys[new]), np.insert(self._numbers, at[new], numbers[new])
+        self._counts = np.concatenate((self._counts, np.zeros(len(new), np.int64)))
+        self._counts[numbers] += np.bincount(places, minlength=len(keys))
+        return numbers[places]
+
+    def add(self, run: _Run, bitmap: np.ndarray, slots: int, max_words: int) -> None:
+        """Count all words of each language, and the phrases that may be frequent."""
+        words = run.words
+        numbers = self._count(-1, self._coded(run.langs)[run.lang])
+        ends = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(words.data[_WORDS[words.data]])])
+        for size, (_, fits) in enumerate(run.fitting(bitmap, slots, _marked_size(max_words), max_words), 1):
+            if size == 1:
+                spelled, codes = spelled.filter(pa.array(fits)).dictionary_encode(), np.zeros(len(fits), np.int64)
+                codes[fits] = self._coded(_strings(spelled.dictionary.cast(pa.large_string())))[spelled.indices.to_numpy()]
+            places = np.flatnonzero(fits)
+            found = self._count(numbers[places], codes[places + size - 1])
+            numbers = np.zeros(len(fits), np.int64)
+            numbers[places] = found
+
+    def spelled(self) -> dict[tuple[str, ...], int]:
+        """The phrases, after their language, with their counts."""
+        words, found = list(self._codes), []
+        keys = np.empty_like(self._keys)
+        keys[self._numbers] = self._keys
+        for before, last in zip((keys >> 32).tolist(), (keys & 0xFFFFFFFF).tolist()):  # beginnings have lower numbers
+            found.append((*found[before], words[last]) if before >= 0 else (words[last],))
+        return dict(zip(found, self._counts.tolist()))
 
 
 def _automata(counts: dict[tuple[str, ...], int]) -> Iterator[tuple[str, str, list[State]]]:
     """One automaton for each language and head, from counted phrases that start with their language."""
     for head, found in groupby(sorted(counts), key=lambda phrase: phrase[:3]):
+        found = list(found)
+        if found == [head]:  # most heads
+            yield head[0], " ".join(head[1:]), [(counts[head], (), ())]
+            continue
         builder = AutomatonBuilder()
         for phrase in found:
             builder.add(phrase[3:], counts[phrase])
@@ -242,7 +290,10 @@ def _batches(automata: Iterator[tuple[str, str, list[State]]]) -> Iterator[pa.Re
 
 def _batch(rows: list[tuple[str, str, list[State]]]) -> pa.RecordBatch:
     langs, heads, states = zip(*rows)
-    states = pa.array([[{"count": c, "words": w, "next": n} for c, w, n in own] for own in states], STATES)
+    counts, words, following = zip(*chain.from_iterable(states))
+    sizes = list(map(len, words))
+    parts = [pa.array(counts, pa.int64()), lists(list(chain.from_iterable(words)), sizes, pa.string()), lists(list(chain.from_iterable(following)), sizes, pa.int32())]
+    states = lists(pa.StructArray.from_arrays(parts, fields=list(STATES.value_type)), list(map(len, states)), STATES.value_type)
     return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(heads, pa.string()), states], names=["lang", "head", "states"])
 
 
@@ -259,19 +310,20 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, list[St
             yield from zip(_strings(part.column("lang")), _strings(part.column("head")), (states[a:b] for a, b in zip([0, *ends], ends)))
 
 
-def shard_automata(docs: DataFrame, bitmap: Broadcast, slots: int, max_words: int) -> DataFrame:
-    """Count automata of what each task reads; that with the empty head counts all words of a language."""
+def shard_automata(docs: DataFrame, bitmap: Broadcast, slots: int, max_words: int, max_phrases: int = 500_000) -> DataFrame:
+    """Count automata of what each task reads; that with the empty head counts all words of a language.
+
+    A task builds them once it has read all its texts, or holds more than ``max_phrases`` phrases:
+    frequent phrases are in most texts, so automata of few texts would repeat them many times.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {}
+        counts = PhraseCounts()
         for run in _runs(batches):
-            for lang, words in zip(run.langs, np.bincount(run.lang, minlength=len(run.langs)).tolist()):
-                counts[lang,] = counts.get((lang,), 0) + words
-            for phrase, count in _candidates(run, bitmap.value, slots, max_words):
-                counts[phrase] = counts.get(phrase, 0) + count
-            if len(counts) > 100_000:
-                yield from _batches(_automata(counts))
-                counts = {}
-        yield from _batches(_automata(counts))
+            counts.add(run, bitmap.value, slots, max_words)
+            if len(counts) > max_phrases:
+                yield from _batches(_automata(counts.spelled()))
+                counts = PhraseCounts()
+        yield from _batches(_automata(counts.spelled()))
     return docs.mapInArrow(build, AUTOMATA)
 
 
@@ -303,7 +355,8 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, slo
         shards = stored(shard_automata(docs, bitmap, slots, max_words).withColumn("spread", F.monotonically_increasing_id()), "phrase-shards")
     # Heads that many shards have are first united in several tasks.
     partly = _united(shards.repartitionByRange("lang", "head", "spread").sortWithinPartitions("lang", "head").drop("spread"), 0)
-    whole = _united(partly.repartitionByRange("lang", "head").sortWithinPartitions("lang", "head"), min_count)
+    # No range partitions here: Spark would unite everything once more to find their bounds.
+    whole = _united(partly.repartition("lang", "head").sortWithinPartitions("lang", "head"), min_count)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((lang, (*head.split(" "), *tail) if head else (), count) for lang, head, states in _read(batches) for tail, count in phrases(states))

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.phrases import AutomatonBuilder, find_collocations, phrases, unite
+from starmart.llm.phrases import AutomatonBuilder, find_collocations, phrases, shard_automata, unite
 
 
 def automaton(counts):
@@ -65,6 +66,15 @@ def test_collocations_equal_plain_counting(spark, rows, top):
     assert [r for r in found if r[0] != ""] == expected and any(r[0] == "" for r in found)
 
 
+def test_a_task_sums_frequent_phrases_over_all_its_texts(spark):
+    # Made-up texts: one with very many different words, and one so long that they are not read at once.
+    texts = ["new york " + " ".join(f"w{i}" for i in range(60_000)), "new york " + "x " * 500_000]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").coalesce(1)
+    all_marked = spark.sparkContext.broadcast(np.full(1, 255, np.uint8))
+    found = shard_automata(docs, all_marked, 8, 2).where(F.col("head").isin("", "new york", "x x")).select("head", "states.count").collect()
+    assert sorted(map(tuple, found)) == [("", [560_004]), ("new york", [2]), ("x x", [499_999])]
+
+
 def test_collocations_of_no_texts(spark, docs, empty):
     assert find_collocations(empty.withColumn("lang", F.lit("en"))).count() == 0
     assert find_collocations(docs.select(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("text"))).count() == 0
